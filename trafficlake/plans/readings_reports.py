@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlake.operators import approx, enrich, kpis, profiles, quality, sequences
+from trafficlake.operators import approx, enrich, kpis, models, profiles, quality, sequences
 from trafficlake.sources.tables import read_readings
 
 # Root of the legacy raw-zone folder layout used for partition paths.
@@ -163,3 +163,11 @@ def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def stuck_sensors(spark: SparkSession, root: str) -> DataFrame:
     return sequences.stuck_sensors(read_readings(spark, root))
+
+
+def congestion_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.congestion_forecast(read_readings(spark, root))
+
+
+def traffic_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.traffic_profile_clusters(read_readings(spark, root))
