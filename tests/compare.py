@@ -15,9 +15,9 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
@@ -29,8 +29,29 @@ def norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def rows_of(rows):
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+    """Rows normalized and sorted; floats sort by six significant digits."""
+    return sorted((tuple(norm(x) for x in r) for r in rows), key=lambda r: repr(_coarse(r)))
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, expected) -> bool:
+    return len(got) == len(expected) and all(same_value(a, b) for a, b in zip(got, expected))
 
 
 def duckdb_rows(folder: str, sql: str):
@@ -57,4 +78,4 @@ def assert_same(spark_df, folder: str, name: str):
     exp = rows_of(expected)
     assert len(got) == len(exp), (len(got), len(exp))
     for a, b in zip(got, exp):
-        assert a == b, (a, b)
+        assert same_value(a, b), (a, b)

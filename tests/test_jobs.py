@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import rows_of, same_rows
 from tests.conftest import data_dir
 from tests.rows import EDGE_ROWS, edge_df
 from trafficlake.operators import batches, daily, kpis, legacy, publish
@@ -80,7 +80,7 @@ def test_parquet_snapshot_overwrite_and_empty(spark, scratch):
     table = kpis.zone_stats(edge_df(spark))
     sinks.write_parquet_snapshot(table, path)
     sinks.write_parquet_snapshot(table, path)
-    assert rows_of(spark.read.parquet(path).collect()) == rows_of(table.collect())
+    assert same_rows(rows_of(spark.read.parquet(path).collect()), rows_of(table.collect()))
     sinks.write_parquet_snapshot(table.limit(0), path)
     back = spark.read.parquet(path)
     assert back.count() == 0 and back.schema == table.schema
@@ -93,7 +93,7 @@ def test_jdbc_overwrite_keeps_text_and_nulls(spark):
     sinks.write_jdbc_table(table, db.url, "ROAD_STATS", db.properties)
     sinks.write_jdbc_table(table, db.url, "ROAD_STATS", db.properties)
     back = sinks.read_jdbc_table(spark, db.url, "ROAD_STATS", db.properties)
-    assert rows_of(back.collect()) == rows_of(table.collect())
+    assert same_rows(rows_of(back.collect()), rows_of(table.collect()))
 
 
 def test_native_zone_round_trip_and_file_bound(spark, scratch):
@@ -101,7 +101,7 @@ def test_native_zone_round_trip_and_file_bound(spark, scratch):
     raw_zone.append_readings(df, scratch, max_rows_per_file=2)
     raw_zone.append_readings(df, scratch, max_rows_per_file=2)
     back = raw_zone.read_native_zone(spark, scratch)
-    assert rows_of(back.select(*READING_COLUMNS).collect()) == rows_of(EDGE_ROWS + EDGE_ROWS)
+    assert same_rows(rows_of(back.select(*READING_COLUMNS).collect()), rows_of(EDGE_ROWS + EDGE_ROWS))
     for r in back.collect():
         d = None if r.event_time is None else r.event_time.split("T")[0]
         z = None if r.zone is None else r.zone.replace(" ", "_")
@@ -153,7 +153,7 @@ def test_pack_json_batches_laws(spark):
         items = json.loads(r.payload)
         assert len(items) == r.n_readings <= 2
         decoded.extend(tuple(i[c] for c in READING_COLUMNS) for i in items)
-    assert rows_of(decoded) == rows_of([tuple(r) for r in df.collect()])
+    assert same_rows(rows_of(decoded), rows_of([tuple(r) for r in df.collect()]))
     groups = {}
     for r in sorted(packed, key=lambda r: (str(r.event_date), str(r.zone_key), r.batch_no)):
         groups.setdefault((r.event_date, r.zone_key), []).append(r.batch_no)
@@ -182,7 +182,7 @@ def test_migrate_legacy_lake(spark, scratch):
     zone, bad = os.path.join(scratch, "zone"), os.path.join(scratch, "bad")
     legacy.migrate_legacy_lake(files, zone, bad)
     back = legacy.read_migrated_lake(spark, zone)
-    assert rows_of(back.collect()) == rows_of(legacy.legacy_readings(files).collect())
+    assert same_rows(rows_of(back.collect()), rows_of(legacy.legacy_readings(files).collect()))
     assert spark.read.parquet(bad).count() == legacy.bad_legacy_lines(files).count()
 
 
@@ -195,5 +195,5 @@ def test_daily_upsert_equals_full_recompute(spark, scratch):
     untouched_before = set(os.listdir(path))
     daily.upsert_daily_kpis(old.unionByName(new), new, path)
     full = daily.daily_zone_kpis(old.unionByName(new))
-    assert rows_of(daily.read_daily_kpis(spark, path).collect()) == rows_of(full.collect())
+    assert same_rows(rows_of(daily.read_daily_kpis(spark, path).collect()), rows_of(full.collect()))
     assert untouched_before <= set(os.listdir(path))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import reference as ref
-from tests.compare import rows_of
+from tests.compare import rows_of, same_rows, same_value
 from tests.conftest import data_dir
 from trafficlake.plans import legacy_reports as lr
 from trafficlake.plans import message_reports as mr
@@ -23,7 +23,7 @@ def check(df, expected):
     exp = rows_of(expected)
     assert len(got) == len(exp)
     for a, b in zip(got, exp):
-        assert a == b, (a, b)
+        assert same_value(a, b), (a, b)
 
 
 @pytest.mark.parametrize("sf", SCALES)
@@ -51,7 +51,7 @@ def test_encode_messages_round_trip(spark, sf):
         assert sorted(obj) == sorted(ref.COLUMNS)
         decoded.append(tuple(obj[c] for c in ref.COLUMNS))
     readings = [tuple(r[c] for c in ref.COLUMNS) for r in table(sf, "readings")]
-    assert rows_of(decoded) == rows_of(readings)
+    assert same_rows(rows_of(decoded), rows_of(readings))
 
 
 @pytest.mark.parametrize("sf", SCALES)

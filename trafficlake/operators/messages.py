@@ -79,24 +79,28 @@ def message_lateness(messages: DataFrame, late_seconds: float = 300.0) -> DataFr
     """Per UTC day of broker time: messages with a valid reading time, late ones, early ones and the worst delay.
 
     The reading's instant is its text read as UTC, or shifted by its offset.
-    Lateness is broker time minus that instant, in seconds.
+    Lateness is broker time minus that instant, in seconds.  Messages without
+    a valid time have no lateness and are not counted; no row filter sits
+    between parsing and aggregation, so each message is parsed once.
     """
-    parsed = parsed_messages(messages).where(F.col("obj").isNotNull())
+    parsed = parsed_messages(messages)
     et = F.try_variant_get("obj", "$.event_time", "variant")
-    text = F.when(J.kind(et) == "STRING", F.try_variant_get(et, "$", "string"))
-    instant = instant_utc(text)
-    reading_us = F.timestamp_diff("MICROSECOND", _epoch(), instant)
+    texts = parsed.select(
+        "broker_ts", F.when(J.kind(et) == "STRING", F.try_variant_get(et, "$", "string")).alias("et_text")
+    )
+    reading_us = F.timestamp_diff("MICROSECOND", _epoch(), instant_utc("et_text"))
     broker_us = F.unix_micros("broker_ts")
-    timed = parsed.select(
+    timed = texts.select(
         F.date_from_unix_date(F.floor(broker_us / F.lit(86400 * 1000000)).cast("int")).alias("day"),
         ((broker_us - reading_us) / F.lit(1e6)).alias("lateness"),
-    ).where(F.col("lateness").isNotNull())
-    return timed.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_messages"),
+    )
+    per_day = timed.groupBy("day").agg(
+        F.count("lateness").alias("n_messages"),
         F.count_if(F.col("lateness") > F.lit(float(late_seconds))).alias("n_late"),
         F.count_if(F.col("lateness") < 0).alias("n_ahead"),
         F.max("lateness").alias("max_lateness_s"),
     )
+    return per_day.where(F.col("n_messages") > 0)
 
 
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Time profiles of traffic: per day, per hour of day, per rush-hour band.
 
-Reading times are parsed with :func:`trafficlake.functions.time.wall_clock`;
-rows without a valid time are left out where a report groups by time.  Every
-report aggregates first (partial aggregation absorbs hot zones and roads) and
-only then applies windows or joins, which therefore run over small aggregated
+Reading times are parsed with :func:`trafficlake.functions.time.wall_clock`.
+Rows without a valid time are left out by dropping, after aggregating, the
+groups that counted no parsed time (``count(ts) = 0``).  A filter on the
+parsed time itself, or on a day or hour key derived from it, would be pushed
+below the projection and parse every reading twice; a filter on an aggregate
+result stays where it is.  Every report
+aggregates first (partial aggregation absorbs hot zones and roads) and only
+then applies windows or joins, which therefore run over small aggregated
 tables rather than over readings.
 """
 
@@ -16,8 +20,8 @@ from trafficlake.schema import CONGESTION_THRESHOLD
 
 
 def _timed(df: DataFrame, *cols: str) -> DataFrame:
-    """Selects the needed columns plus ``ts``, dropping rows without a valid time."""
-    return df.select(*cols, wall_clock("event_time").alias("ts")).where(F.col("ts").isNotNull())
+    """Selects the needed columns plus the parsed time ``ts`` (NULL when invalid)."""
+    return df.select(*cols, wall_clock("event_time").alias("ts"))
 
 
 def daily_zone_traffic(df: DataFrame, threshold: int = CONGESTION_THRESHOLD) -> DataFrame:
@@ -26,11 +30,14 @@ def daily_zone_traffic(df: DataFrame, threshold: int = CONGESTION_THRESHOLD) ->
         _timed(df, "zone", "vehicle_count", "average_speed", "occupancy_rate")
         .groupBy(F.to_date("ts").alias("day"), "zone")
         .agg(
+            F.count("ts").alias("_timed"),
             F.count(F.lit(1)).alias("n_readings"),
             F.sum(F.col("vehicle_count").cast("bigint")).alias("total_vehicles"),
             F.avg("average_speed").alias("avg_speed"),
             F.count_if(congested(threshold)).alias("congestion_incidents"),
         )
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
 
 
@@ -41,9 +48,12 @@ def hourly_congestion_profile(df: DataFrame, threshold: int = CONGESTION_THRESHO
         .where(F.col("occupancy_rate").isNotNull())
         .groupBy("zone", F.hour("ts").alias("hour"))
         .agg(
+            F.count("ts").alias("_timed"),
             F.count(F.lit(1)).alias("n_measured"),
             F.count_if(congested(threshold)).alias("congested"),
         )
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
         .withColumn("congestion_rate", F.col("congested") / F.col("n_measured"))
     )
 
@@ -54,7 +64,9 @@ def zone_daily_rank(df: DataFrame, threshold: int = CONGESTION_THRESHOLD) -> Dat
         _timed(df, "zone", "occupancy_rate")
         .where(congested(threshold))
         .groupBy(F.to_date("ts").alias("day"), "zone")
-        .agg(F.count(F.lit(1)).alias("congestion_incidents"))
+        .agg(F.count(F.lit(1)).alias("congestion_incidents"), F.count("ts").alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
     # One row per zone and day: the window sorts a handful of zones per day.
     w = Window.partitionBy("day").orderBy(F.col("congestion_incidents").desc())
@@ -67,7 +79,9 @@ def peak_hour_by_zone(df: DataFrame) -> DataFrame:
         _timed(df, "zone", "vehicle_count")
         .where(F.col("vehicle_count").isNotNull())
         .groupBy("zone", F.hour("ts").alias("hour"))
-        .agg(F.avg("vehicle_count").alias("mean"))
+        .agg(F.avg("vehicle_count").alias("mean"), F.count("ts").alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
     best = hourly.groupBy("zone").agg(F.max(F.struct(F.col("mean"), (-F.col("hour")).alias("neg_hour"))).alias("b"))
     return best.select(
@@ -87,7 +101,9 @@ def road_speed_trend(df: DataFrame) -> DataFrame:
         _timed(df, "road_id", "average_speed")
         .where(F.col("road_id").isNotNull() & F.col("average_speed").isNotNull())
         .groupBy("road_id", F.to_date("ts").alias("day"))
-        .agg(F.avg("average_speed").alias("avg_speed"))
+        .agg(F.avg("average_speed").alias("avg_speed"), F.count("ts").alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
     prev = daily.select(
         "road_id",
@@ -111,11 +127,15 @@ def rush_hour_speed_gap(df: DataFrame) -> DataFrame:
         .where(F.col("average_speed").isNotNull())
         .groupBy("road_type")
         .agg(
+            F.count("ts").alias("n_timed"),
             F.avg(F.when(rush, F.col("average_speed"))).alias("rush_speed"),
             F.avg(F.when(~rush, F.col("average_speed"))).alias("other_speed"),
         )
+        .where(F.col("n_timed") > 0)
+    )
+    return out.select(
+        "road_type", "rush_speed", "other_speed", (F.col("other_speed") - F.col("rush_speed")).alias("speed_gap")
     )
-    return out.withColumn("speed_gap", F.col("other_speed") - F.col("rush_speed"))
 
 
 def busiest_roads_top_k(df: DataFrame, k: int = 5) -> DataFrame:
@@ -124,7 +144,9 @@ def busiest_roads_top_k(df: DataFrame, k: int = 5) -> DataFrame:
         _timed(df, "road_id", "vehicle_count")
         .where(F.col("road_id").isNotNull() & F.col("vehicle_count").isNotNull())
         .groupBy(F.to_date("ts").alias("day"), "road_id")
-        .agg(F.sum(F.col("vehicle_count").cast("bigint")).alias("total_vehicles"))
+        .agg(F.sum(F.col("vehicle_count").cast("bigint")).alias("total_vehicles"), F.count("ts").alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
     # The window runs over one row per (day, road); Spark plans it as a
     # per-partition top-k (WindowGroupLimit) before the shuffle.
@@ -157,7 +179,9 @@ def zone_vehicle_share(df: DataFrame) -> DataFrame:
         _timed(df, "zone", "vehicle_count")
         .where(F.col("vehicle_count").isNotNull())
         .groupBy(F.to_date("ts").alias("day"), "zone")
-        .agg(F.sum(F.col("vehicle_count").cast("bigint")).alias("zone_vehicles"))
+        .agg(F.sum(F.col("vehicle_count").cast("bigint")).alias("zone_vehicles"), F.count("ts").alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
     totals = daily.groupBy("day").agg(F.sum("zone_vehicles").alias("day_vehicles"))
     return daily.join(totals, "day").select(
@@ -219,6 +243,7 @@ def silent_sensors(df: DataFrame, silence_hours: float = 6.0) -> DataFrame:
         .where(F.col("sensor_id").isNotNull())
         .groupBy("sensor_id")
         .agg(F.max("ts").alias("last_seen"))
+        .where(F.col("last_seen").isNotNull())
     )
     # The network's newest time is one row; joining it on a constant key keeps
     # the plan lazy and broadcasts a table whose size is fixed at one row.

@@ -40,16 +40,21 @@ def congestion_episodes(
     An instant is a sensor's readings at one exact time; it is congested when
     any of them is.  Rows without sensor, time or occupancy are left out.
     """
+    # Rows without a time form the NULL instant of each sensor and are dropped
+    # after the aggregation (count(ts) = 0), so the time is parsed only once.
     instants = (
-        df.select("sensor_id", "occupancy_rate", wall_clock("event_time").alias("ts"))
-        .where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("occupancy_rate").isNotNull())
+        df.where(F.col("sensor_id").isNotNull() & F.col("occupancy_rate").isNotNull())
+        .select("sensor_id", "occupancy_rate", wall_clock("event_time").alias("ts"))
         .withColumn("seg", F.to_date("ts"))
         .repartition("sensor_id", "seg")
         .groupBy("sensor_id", "seg", "ts")
         .agg(
             F.max("occupancy_rate").alias("max_occ"),
             F.max(F.col("occupancy_rate") > F.lit(threshold)).alias("hot"),
+            F.count("ts").alias("_timed"),
         )
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
     in_seg = Window.partitionBy("sensor_id", "seg").orderBy("ts")
     local = (
@@ -95,17 +100,19 @@ def stuck_sensors(df: DataFrame, min_run: int = 10) -> DataFrame:
     """
     order = ["ts", "vehicle_count", "average_speed", "occupancy_rate"]
     tuples = (
-        df.select("sensor_id", "vehicle_count", "average_speed", "occupancy_rate", wall_clock("event_time").alias("ts"))
-        .where(
+        df.where(
             F.col("sensor_id").isNotNull()
-            & F.col("ts").isNotNull()
             & F.col("vehicle_count").isNotNull()
             & F.col("average_speed").isNotNull()
             & F.col("occupancy_rate").isNotNull()
         )
+        .select("sensor_id", "vehicle_count", "average_speed", "occupancy_rate", wall_clock("event_time").alias("ts"))
         .withColumn("seg", F.to_date("ts"))
         .repartition("sensor_id", "seg")
-        .dropDuplicates(["sensor_id", "seg", *order])
+        .groupBy("sensor_id", "seg", *order)
+        .agg(F.count("ts").alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
         .withColumn("key", F.struct(*order))
         .withColumn("measures", F.struct("vehicle_count", "average_speed", "occupancy_rate"))
     )
