@@ -94,8 +94,9 @@ def peak_hour_by_zone(df: DataFrame) -> DataFrame:
 def road_speed_trend(df: DataFrame) -> DataFrame:
     """Per (road, day): mean speed, the previous calendar day's mean and the change.
 
-    The previous day comes from an equi-join of the daily table with itself
-    shifted by one day, so no window has to hold a road's whole history.
+    The previous day comes from a window over the daily table (one row per
+    road and day), so the readings are aggregated once and the window sorts
+    a road's days, never its readings.
     """
     daily = (
         _timed(df, "road_id", "average_speed")
@@ -105,17 +106,11 @@ def road_speed_trend(df: DataFrame) -> DataFrame:
         .where(F.col("_timed") > 0)
         .drop("_timed")
     )
-    prev = daily.select(
-        "road_id",
-        F.date_add("day", 1).alias("day"),
-        F.col("avg_speed").alias("prev_avg_speed"),
-    )
-    return daily.join(prev, ["road_id", "day"], "left").select(
-        "road_id",
-        "day",
-        "avg_speed",
-        "prev_avg_speed",
-        (F.col("avg_speed") - F.col("prev_avg_speed")).alias("speed_change"),
+    by_road = Window.partitionBy("road_id").orderBy("day")
+    prev_day, prev_speed = F.lag("day").over(by_road), F.lag("avg_speed").over(by_road)
+    prev = F.when(prev_day == F.date_sub("day", 1), prev_speed)
+    return daily.select("road_id", "day", "avg_speed", prev.alias("prev_avg_speed")).withColumn(
+        "speed_change", F.col("avg_speed") - F.col("prev_avg_speed")
     )
 
 
@@ -174,7 +169,11 @@ def occupancy_histogram(df: DataFrame) -> DataFrame:
 
 
 def zone_vehicle_share(df: DataFrame) -> DataFrame:
-    """Per (day, zone): the zone's vehicles, the day's vehicles and the zone's share."""
+    """Per (day, zone): the zone's vehicles, the day's vehicles and the zone's share.
+
+    The day's total is a window sum over the daily table (one row per day and
+    zone), so the readings are aggregated once.
+    """
     daily = (
         _timed(df, "zone", "vehicle_count")
         .where(F.col("vehicle_count").isNotNull())
@@ -183,15 +182,10 @@ def zone_vehicle_share(df: DataFrame) -> DataFrame:
         .where(F.col("_timed") > 0)
         .drop("_timed")
     )
-    totals = daily.groupBy("day").agg(F.sum("zone_vehicles").alias("day_vehicles"))
-    return daily.join(totals, "day").select(
-        "day",
-        "zone",
-        "zone_vehicles",
-        "day_vehicles",
-        F.try_divide(F.col("zone_vehicles").cast("double"), F.col("day_vehicles").cast("double")).alias(
-            "vehicle_share"
-        ),
+    total = F.sum("zone_vehicles").over(Window.partitionBy("day"))
+    return daily.select("day", "zone", "zone_vehicles", total.alias("day_vehicles")).withColumn(
+        "vehicle_share",
+        F.try_divide(F.col("zone_vehicles").cast("double"), F.col("day_vehicles").cast("double")),
     )
 
 

@@ -23,12 +23,45 @@ from trafficlake.functions.time import wall_clock
 from trafficlake.schema import CONGESTION_THRESHOLD
 
 
-def _carry_forward(segments: DataFrame, key: str, seg: str, cols) -> DataFrame:
-    """For each (key, seg): the latest non-NULL value of each column over earlier segments."""
-    w = Window.partitionBy(key).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
-    return segments.select(
-        key, seg, *[F.last(c, ignorenulls=True).over(w).alias(f"carried_{c}") for c in cols]
+def _segment_starts(local: DataFrame, seg_first_is_start, order_key: str) -> DataFrame:
+    """Joins each row with what it needs from earlier segments of its sensor.
+
+    ``local`` has, per row: sensor_id, seg, ``order_key``, ``pos`` (1-based
+    position in its segment), ``local_start`` (the row starts a run, judged
+    against its predecessor in the segment; meaningless for pos 1) and the
+    columns ``seg_first_is_start`` needs.  Per segment, the first row, the last
+    row and the last run start after the first row are summarized; a window
+    over the summaries (one row per sensor and segment) decides whether each
+    segment's first row starts a run and carries the latest run start forward.
+    The result adds ``is_start`` and ``carried_start`` to every row.
+    """
+    first = F.col("pos") == 1
+    summary = local.groupBy("sensor_id", "seg").agg(
+        F.max_by(F.struct(*[F.col(c) for c in local.columns if c not in ("sensor_id", "seg")]), F.col("pos")).alias(
+            "last"
+        ),
+        F.min_by(F.struct(*[F.col(c) for c in local.columns if c not in ("sensor_id", "seg")]), F.col("pos")).alias(
+            "first"
+        ),
+        F.max(F.when(~first & F.col("local_start"), F.col(order_key))).alias("inner_start"),
+    )
+    by_seg = Window.partitionBy("sensor_id").orderBy("seg")
+    summary = summary.withColumn("prev", F.lag("last").over(by_seg))
+    summary = summary.withColumn("first_is_start", F.coalesce(seg_first_is_start, F.lit(False)))
+    own_start = F.coalesce(F.col("inner_start"), F.when(F.col("first_is_start"), F.col("first." + order_key)))
+    summary = summary.withColumn("own_start", own_start).withColumn(
+        "carried_start",
+        F.last("own_start", ignorenulls=True).over(by_seg.rowsBetween(Window.unboundedPreceding, -1)),
     )
+    joined = local.join(summary.select("sensor_id", "seg", "first_is_start", "carried_start"), ["sensor_id", "seg"])
+    return joined.withColumn("is_start", F.when(first, F.col("first_is_start")).otherwise(F.col("local_start")))
+
+
+def _run_keys(rows: DataFrame, order_key: str) -> DataFrame:
+    """Adds ``run_key``: the order key of the run start at or before each row."""
+    upto = Window.partitionBy("sensor_id", "seg").orderBy(order_key).rowsBetween(Window.unboundedPreceding, 0)
+    seg_start = F.last(F.when(F.col("is_start"), F.col(order_key)), ignorenulls=True).over(upto)
+    return rows.withColumn("run_key", F.coalesce(seg_start, F.col("carried_start")))
 
 
 def congestion_episodes(
@@ -56,39 +89,28 @@ def congestion_episodes(
         .where(F.col("_timed") > 0)
         .drop("_timed")
     )
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     in_seg = Window.partitionBy("sensor_id", "seg").orderBy("ts")
-    local = (
-        instants.withColumn("prev_ts", F.lag("ts").over(in_seg))
-        .withColumn("prev_hot", F.lag("hot").over(in_seg))
-        .withColumn("pos", F.row_number().over(in_seg))
+    prev_ts, prev_hot = F.lag("ts").over(in_seg), F.lag("hot").over(in_seg)
+    local = instants.select(
+        "sensor_id",
+        "seg",
+        "ts",
+        "hot",
+        "max_occ",
+        F.row_number().over(in_seg).alias("pos"),
+        (F.col("hot") & ~F.coalesce(prev_hot & (F.col("ts") - prev_ts <= gap), F.lit(False))).alias("local_start"),
     )
-    # Last instant of every segment, carried to the next segment of the sensor.
-    summary = local.groupBy("sensor_id", "seg").agg(
-        F.max_by("ts", "ts").alias("last_ts"),
-        F.max_by("hot", "ts").alias("last_hot"),
+    # A segment's first instant starts an episode unless the sensor's previous
+    # instant (the previous segment's last) was congested and close enough.
+    first_is_start = F.col("first.hot") & ~F.coalesce(
+        F.col("prev.hot") & (F.col("first.ts") - F.col("prev.ts") <= gap), F.lit(False)
     )
-    carried = _carry_forward(summary, "sensor_id", "seg", ["last_ts", "last_hot"])
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    joined = local.join(carried, ["sensor_id", "seg"])
-    prev_ts = F.when(F.col("pos") == 1, F.col("carried_last_ts")).otherwise(F.col("prev_ts"))
-    prev_hot = F.when(F.col("pos") == 1, F.col("carried_last_hot")).otherwise(F.col("prev_hot"))
-    continues = F.coalesce(prev_hot, F.lit(False)) & (F.col("ts") - prev_ts <= gap)
-    hot = joined.where("hot").withColumn("start", F.when(~F.coalesce(continues, F.lit(False)), F.col("ts")))
-    # Episode start of each congested instant: the latest start at or before it,
-    # looked up in the segment first, then in earlier segments.
-    run_in_seg = Window.partitionBy("sensor_id", "seg").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    hot = hot.withColumn("seg_start", F.last("start", ignorenulls=True).over(run_in_seg))
-    starts = hot.groupBy("sensor_id", "seg").agg(F.max("start").alias("last_start"))
-    carried_starts = _carry_forward(starts, "sensor_id", "seg", ["last_start"])
-    return (
-        hot.join(carried_starts, ["sensor_id", "seg"])
-        .withColumn("episode_start", F.coalesce("seg_start", "carried_last_start"))
-        .groupBy("sensor_id", "episode_start")
-        .agg(
-            F.max("ts").alias("episode_end"),
-            F.count(F.lit(1)).alias("n_instants"),
-            F.max("max_occ").alias("max_occupancy"),
-        )
+    rows = _run_keys(_segment_starts(local, first_is_start, "ts").where("hot"), "ts")
+    return rows.groupBy("sensor_id", F.col("run_key").alias("episode_start")).agg(
+        F.max("ts").alias("episode_end"),
+        F.count(F.lit(1)).alias("n_instants"),
+        F.max("max_occ").alias("max_occupancy"),
     )
 
 
@@ -112,31 +134,29 @@ def stuck_sensors(df: DataFrame, min_run: int = 10) -> DataFrame:
         .groupBy("sensor_id", "seg", *order)
         .agg(F.count("ts").alias("_timed"))
         .where(F.col("_timed") > 0)
-        .drop("_timed")
-        .withColumn("key", F.struct(*order))
-        .withColumn("measures", F.struct("vehicle_count", "average_speed", "occupancy_rate"))
+        .select(
+            "sensor_id",
+            "seg",
+            F.struct(*order).alias("key"),
+            F.struct("vehicle_count", "average_speed", "occupancy_rate").alias("measures"),
+        )
     )
     in_seg = Window.partitionBy("sensor_id", "seg").orderBy("key")
-    local = tuples.withColumn("prev_measures", F.lag("measures").over(in_seg)).withColumn(
-        "pos", F.row_number().over(in_seg)
+    local = tuples.select(
+        "sensor_id",
+        "seg",
+        "key",
+        "measures",
+        F.row_number().over(in_seg).alias("pos"),
+        (~F.coalesce(F.lag("measures").over(in_seg) == F.col("measures"), F.lit(False))).alias("local_start"),
     )
-    summary = local.groupBy("sensor_id", "seg").agg(F.max_by("measures", "key").alias("last_measures"))
-    carried = _carry_forward(summary, "sensor_id", "seg", ["last_measures"])
-    joined = local.join(carried, ["sensor_id", "seg"])
-    prev = F.when(F.col("pos") == 1, F.col("carried_last_measures")).otherwise(F.col("prev_measures"))
-    same = F.coalesce(prev == F.col("measures"), F.lit(False))
-    marked = joined.withColumn("start", F.when(~same, F.col("key")))
-    run_in_seg = Window.partitionBy("sensor_id", "seg").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    marked = marked.withColumn("seg_start", F.last("start", ignorenulls=True).over(run_in_seg))
-    starts = marked.groupBy("sensor_id", "seg").agg(F.max("start").alias("last_start"))
-    carried_starts = _carry_forward(starts, "sensor_id", "seg", ["last_start"])
+    first_is_start = ~F.coalesce(F.col("prev.measures") == F.col("first.measures"), F.lit(False))
+    rows = _run_keys(_segment_starts(local, first_is_start, "key"), "key")
     runs = (
-        marked.join(carried_starts, ["sensor_id", "seg"])
-        .withColumn("run_key", F.coalesce("seg_start", "carried_last_start"))
-        .groupBy("sensor_id", "run_key")
+        rows.groupBy("sensor_id", "run_key")
         .agg(
             F.count(F.lit(1)).alias("n_readings"),
-            F.max("ts").alias("run_end"),
+            F.max(F.col("key.ts")).alias("run_end"),
             F.first("measures").alias("m"),
         )
         .where(F.col("n_readings") >= min_run)
