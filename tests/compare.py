@@ -71,8 +71,8 @@ def sql_text(name: str) -> str:
         return f.read()
 
 
-def assert_same(spark_df, folder: str, name: str):
-    cols, expected = duckdb_rows(folder, sql_text(name))
+def assert_same(spark_df, folder: str, name: str, sql: str = None):
+    cols, expected = duckdb_rows(folder, sql or sql_text(name))
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = rows_of(spark_df.collect())
     exp = rows_of(expected)
