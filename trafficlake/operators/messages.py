@@ -133,3 +133,28 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
             "expired"
         ),
     )
+
+
+def topic_redelivery_rate(messages: DataFrame) -> DataFrame:
+    """Per topic partition and UTC day of broker time: messages, redelivered copies
+    (same bytes as a message at a lower offset of the same partition) and their share.
+
+    The first offset of each distinct value is an aggregate per (partition,
+    digest), combined map-side, so a value repeated very often (such as empty
+    messages) is not collected in one task; it is joined back on the same key.
+    """
+    keyed = messages.select(
+        "topic_partition",
+        "msg_offset",
+        F.date_from_unix_date(F.floor(F.unix_micros("broker_ts") / F.lit(86400 * 1000000)).cast("int")).alias("day"),
+        F.sha2("msg_value", 256).alias("digest"),
+    )
+    first = keyed.groupBy("topic_partition", "digest").agg(F.min("msg_offset").alias("first_offset"))
+    marked = keyed.join(first, ["topic_partition", "digest"]).select(
+        "topic_partition", "day", (F.col("msg_offset") > F.col("first_offset")).alias("copy")
+    )
+    return (
+        marked.groupBy("topic_partition", "day")
+        .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("copy").alias("n_redelivered"))
+        .withColumn("redelivered_share", F.col("n_redelivered") / F.col("n_messages"))
+    )

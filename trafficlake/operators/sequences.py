@@ -170,3 +170,35 @@ def stuck_sensors(df: DataFrame, min_run: int = 10) -> DataFrame:
         F.col("m.average_speed").alias("average_speed"),
         F.col("m.occupancy_rate").alias("occupancy_rate"),
     )
+
+
+def sensor_reporting_gaps(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per silence longer than ``gap_minutes`` between consecutive reading times of a sensor.
+
+    Consecutive distinct times are compared within each (sensor, day)
+    segment; a segment's first time is compared with the previous segment's
+    last time through a window over per-segment summaries, so no task holds
+    a whole sensor's history.
+    """
+    times = (
+        df.where(F.col("sensor_id").isNotNull())
+        .select("sensor_id", wall_clock("event_time").alias("ts"))
+        .withColumn("seg", F.to_date("ts"))
+        .repartition("sensor_id", "seg")
+        .groupBy("sensor_id", "seg", "ts")
+        .agg(F.count("ts").alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
+    )
+    in_seg = Window.partitionBy("sensor_id", "seg").orderBy("ts")
+    local = times.select("sensor_id", "seg", "ts", F.lag("ts").over(in_seg).alias("prev_in_seg"))
+    summary = local.groupBy("sensor_id", "seg").agg(F.max("ts").alias("last_ts"))
+    by_seg = Window.partitionBy("sensor_id").orderBy("seg")
+    carried = summary.select("sensor_id", "seg", F.lag("last_ts").over(by_seg).alias("prev_seg_last"))
+    prev = F.coalesce(F.col("prev_in_seg"), F.col("prev_seg_last"))
+    gap_us = F.timestamp_diff("MICROSECOND", prev, F.col("ts"))
+    return (
+        local.join(carried, ["sensor_id", "seg"])
+        .select("sensor_id", prev.alias("gap_start"), F.col("ts").alias("gap_end"), (gap_us / 6e7).alias("gap_minutes"))
+        .where(F.col("gap_minutes") > F.lit(float(gap_minutes)))
+    )

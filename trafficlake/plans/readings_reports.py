@@ -171,3 +171,7 @@ def congestion_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.traffic_profile_clusters(read_readings(spark, root))
+
+
+def sensor_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.sensor_reporting_gaps(read_readings(spark, root))
