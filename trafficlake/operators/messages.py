@@ -107,18 +107,20 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per consumer group and topic partition: retained range, committed position, lag and expired messages.
 
     Partitions come from the topic and groups from the commits.  The report
-    covers every group on every partition, so it is the product of those two
-    short dimension lists, joined with the (deduplicated) commits.
+    covers every group on every partition: the list of group names (one
+    entry per consumer group, a configuration-sized list) is a scalar
+    subquery exploded beside each partition's range, then the deduplicated
+    commits are joined on (group, partition).
     """
     ranges = messages.groupBy("topic_partition").agg(
         F.min("msg_offset").alias("log_start"),
         (F.max("msg_offset") + 1).alias("log_end"),
     )
-    groups = offsets.select("consumer_group").distinct()
+    groups = offsets.agg(F.array_sort(F.collect_set("consumer_group"))).scalar()
     commits = offsets.groupBy("consumer_group", "topic_partition").agg(
         F.max("committed_offset").alias("committed_offset")
     )
-    pairs = groups.withColumn("_k", F.lit(1)).join(ranges.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    pairs = ranges.select(F.explode(groups).alias("consumer_group"), "topic_partition", "log_start", "log_end")
     joined = pairs.join(commits, ["consumer_group", "topic_partition"], "left")
     committed = F.col("committed_offset")
     position = F.when(committed.isNull() | (committed < F.col("log_start")), F.col("log_start")).otherwise(committed)

@@ -239,14 +239,11 @@ def silent_sensors(df: DataFrame, silence_hours: float = 6.0) -> DataFrame:
         .agg(F.max("ts").alias("last_seen"))
         .where(F.col("last_seen").isNotNull())
     )
-    # The network's newest time is one row; joining it on a constant key keeps
-    # the plan lazy and broadcasts a table whose size is fixed at one row.
-    now = last.agg(F.max("last_seen").alias("now")).withColumn("k", F.lit(1))
+    # The network's newest time is a scalar subquery, evaluated once and used
+    # as a constant; no join is needed.
+    now = last.agg(F.max("last_seen")).scalar()
     # timestamp_diff on timestamp_ntz is plain clock arithmetic, free of time zones.
-    gap_us = F.timestamp_diff("MICROSECOND", F.col("last_seen"), F.col("now"))
-    return (
-        last.withColumn("k", F.lit(1))
-        .join(F.broadcast(now), "k")
-        .select("sensor_id", "last_seen", (gap_us / 3.6e9).alias("silent_hours"))
-        .where(F.col("silent_hours") > F.lit(float(silence_hours)))
+    gap_us = F.timestamp_diff("MICROSECOND", F.col("last_seen"), now)
+    return last.select("sensor_id", "last_seen", (gap_us / 3.6e9).alias("silent_hours")).where(
+        F.col("silent_hours") > F.lit(float(silence_hours))
     )
