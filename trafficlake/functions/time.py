@@ -51,6 +51,41 @@ def wall_clock(text="event_time") -> Column:
     return F.when(t.rlike(WALL_CLOCK_PATTERN), _normalized(t).try_cast("timestamp_ntz"))
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``, as a bigint.
+
+    Computed from the value's date and clock fields only, so no session time
+    zone (and no daylight-saving gap) can shift it.
+    """
+    t = _col(ts)
+    days = F.unix_date(F.to_date(t)).cast("long")
+    clock = (
+        F.hour(t).cast("long") * 3_600_000_000
+        + F.minute(t).cast("long") * 60_000_000
+        + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    )
+    return days * _MICROS_PER_DAY + clock
+
+
+def from_epoch_micros(us) -> Column:
+    """The wall-clock ``timestamp_ntz`` a microsecond count from 1970-01-01 00:00 denotes."""
+    u = _col(us).cast("long")
+    days = F.floor(u / _MICROS_PER_DAY).cast("long")
+    rest = u - days * _MICROS_PER_DAY
+    d = F.date_from_unix_date(days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(d),
+        F.month(d),
+        F.dayofmonth(d),
+        F.floor(rest / 3_600_000_000).cast("int"),
+        (F.floor(rest / 60_000_000) % 60).cast("int"),
+        ((rest % 60_000_000) / F.lit(1_000_000)).cast("decimal(8,6)"),
+    )
+
+
 def time_suffix(text="event_time") -> Column:
     """The ``Z`` or offset suffix of a well-shaped time text, NULL when absent."""
     t = _col(text)
@@ -58,19 +93,19 @@ def time_suffix(text="event_time") -> Column:
     return F.when(t.rlike(WALL_CLOCK_PATTERN) & (s != ""), s)
 
 
-def instant_utc(text="event_time") -> Column:
-    """The instant a time text denotes, as UTC wall-clock ``timestamp_ntz``.
+def instant_epoch_micros(text="event_time") -> Column:
+    """Epoch microseconds of the instant a time text denotes.
 
     No suffix or ``Z`` means UTC; a ``+HH:MM``/``-HH:MM`` offset is subtracted.
     """
-    local = wall_clock(text)
+    local = epoch_micros(wall_clock(text))
     suffix = time_suffix(text)
     sign = F.when(F.substring(suffix, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = (
         F.substring(suffix, 2, 2).cast("int") * 60 + F.substring(suffix, 5, 2).cast("int")
     ) * sign
     offset_minutes = F.when(suffix.isNull() | (suffix == "Z"), F.lit(0)).otherwise(minutes)
-    return F.timestamp_add("MINUTE", -offset_minutes, local)
+    return local - offset_minutes.cast("long") * 60_000_000
 
 
 def iso_text(ts) -> Column:

@@ -10,13 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlake.functions import jsonfields as J
-from trafficlake.functions.time import instant_utc
+from trafficlake.functions.time import instant_epoch_micros
 from trafficlake.schema import READING_COLUMNS
 
 
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def parsed_messages(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """Adds ``raw_value`` (text when valid UTF-8), ``obj`` (the JSON object or NULL) and ``reason``
@@ -88,7 +85,7 @@ def message_lateness(messages: DataFrame, late_seconds: float = 300.0) -> DataFr
     texts = parsed.select(
         "broker_ts", F.when(J.kind(et) == "STRING", F.try_variant_get(et, "$", "string")).alias("et_text")
     )
-    reading_us = F.timestamp_diff("MICROSECOND", _epoch(), instant_utc("et_text"))
+    reading_us = instant_epoch_micros("et_text")
     broker_us = F.unix_micros("broker_ts")
     timed = texts.select(
         F.date_from_unix_date(F.floor(broker_us / F.lit(86400 * 1000000)).cast("int")).alias("day"),

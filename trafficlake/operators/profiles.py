@@ -14,7 +14,7 @@ tables rather than over readings.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlake.functions.time import RUSH_HOURS, wall_clock
+from trafficlake.functions.time import RUSH_HOURS, epoch_micros, wall_clock
 from trafficlake.operators.kpis import congested
 from trafficlake.schema import CONGESTION_THRESHOLD
 
@@ -242,8 +242,7 @@ def silent_sensors(df: DataFrame, silence_hours: float = 6.0) -> DataFrame:
     # The network's newest time is a scalar subquery, evaluated once and used
     # as a constant; no join is needed.
     now = last.agg(F.max("last_seen")).scalar()
-    # timestamp_diff on timestamp_ntz is plain clock arithmetic, free of time zones.
-    gap_us = F.timestamp_diff("MICROSECOND", F.col("last_seen"), now)
+    gap_us = epoch_micros(now) - epoch_micros("last_seen")
     return last.select("sensor_id", "last_seen", (gap_us / 3.6e9).alias("silent_hours")).where(
         F.col("silent_hours") > F.lit(float(silence_hours))
     )

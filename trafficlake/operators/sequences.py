@@ -19,7 +19,7 @@ ordered sequence is cut into (sensor, day) segments:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlake.functions.time import wall_clock
+from trafficlake.functions.time import epoch_micros, wall_clock
 from trafficlake.schema import CONGESTION_THRESHOLD
 
 
@@ -89,7 +89,7 @@ def congestion_episodes(
         .where(F.col("_timed") > 0)
         .drop("_timed")
     )
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    gap = F.lit(int(gap_minutes) * 60_000_000)
     in_seg = Window.partitionBy("sensor_id", "seg").orderBy("ts")
     prev_ts, prev_hot = F.lag("ts").over(in_seg), F.lag("hot").over(in_seg)
     local = instants.select(
@@ -99,12 +99,14 @@ def congestion_episodes(
         "hot",
         "max_occ",
         F.row_number().over(in_seg).alias("pos"),
-        (F.col("hot") & ~F.coalesce(prev_hot & (F.col("ts") - prev_ts <= gap), F.lit(False))).alias("local_start"),
+        (F.col("hot") & ~F.coalesce(prev_hot & (epoch_micros("ts") - epoch_micros(prev_ts) <= gap), F.lit(False))).alias(
+            "local_start"
+        ),
     )
     # A segment's first instant starts an episode unless the sensor's previous
     # instant (the previous segment's last) was congested and close enough.
     first_is_start = F.col("first.hot") & ~F.coalesce(
-        F.col("prev.hot") & (F.col("first.ts") - F.col("prev.ts") <= gap), F.lit(False)
+        F.col("prev.hot") & (epoch_micros("first.ts") - epoch_micros("prev.ts") <= gap), F.lit(False)
     )
     rows = _run_keys(_segment_starts(local, first_is_start, "ts").where("hot"), "ts")
     return rows.groupBy("sensor_id", F.col("run_key").alias("episode_start")).agg(
@@ -196,7 +198,7 @@ def sensor_reporting_gaps(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
     by_seg = Window.partitionBy("sensor_id").orderBy("seg")
     carried = summary.select("sensor_id", "seg", F.lag("last_ts").over(by_seg).alias("prev_seg_last"))
     prev = F.coalesce(F.col("prev_in_seg"), F.col("prev_seg_last"))
-    gap_us = F.timestamp_diff("MICROSECOND", prev, F.col("ts"))
+    gap_us = epoch_micros("ts") - epoch_micros(prev)
     return (
         local.join(carried, ["sensor_id", "seg"])
         .select("sensor_id", prev.alias("gap_start"), F.col("ts").alias("gap_end"), (gap_us / 6e7).alias("gap_minutes"))

@@ -19,6 +19,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, inputs of many terabytes):
+# adaptive execution sizes shuffle partitions from a high starting count and
+# splits skewed ones; scans read 256 MB splits; streaming state lives in
+# RocksDB instead of executor heap.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(master: str = None, app_name: str = "trafficlake", conf: dict = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -34,6 +34,7 @@ def topic_stream(
     topic: str = None,
     max_offsets_per_trigger: int = None,
     starting_offsets: str = "earliest",
+    min_partitions: int = None,
 ) -> DataFrame:
     """Subscribes to the readings topic from the earliest retained offset.
 
@@ -52,6 +53,8 @@ def topic_stream(
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", int(min_partitions))
         raw = reader.load()
         return raw.select(
             F.col("partition").alias("topic_partition"),
