@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.compare import rows_of, same_rows, same_value
 from tests.conftest import data_dir
 from trafficlake.plans import legacy_reports as lr
