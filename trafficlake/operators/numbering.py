@@ -30,9 +30,11 @@ def number_within_groups(df: DataFrame, group_cols, order_cols, name: str = "n",
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     keys = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
-    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    # Without an explicit count the range shuffle uses spark.sql.shuffle.partitions
+    # and adaptive execution sizes the partitions from the data.
+    ranged = (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys))
     ranged = (
-        df.repartitionByRange(n_parts, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
