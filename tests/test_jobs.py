@@ -197,3 +197,33 @@ def test_daily_upsert_equals_full_recompute(spark, scratch):
     full = daily.daily_zone_kpis(old.unionByName(new))
     assert same_rows(rows_of(daily.read_daily_kpis(spark, path).collect()), rows_of(full.collect()))
     assert untouched_before <= set(os.listdir(path))
+
+
+def test_read_legacy_files_from_storage(spark, scratch):
+    # Made-up legacy files: a batch filed under its first reading's folder, a JSON Lines file and junk.
+    files = {
+        "2024-01-01/Centre-Ville/batch_08-00-00-000000.json": json.dumps(
+            [
+                {"sensor_id": "S1", "zone": "Centre-Ville", "event_time": "2024-01-01T08:00:00", "vehicle_count": 3},
+                {"sensor_id": "S2", "zone": "Zone Industrielle", "event_time": "2024-01-02T09:00:00", "occupancy_rate": 1.5},
+            ]
+        ),
+        "2024-01-01/Zone_Industrielle/batch_09-00-00-000000.json": '{"sensor_id": "S3"}\n{"sensor_id": "S4"}\n',
+        "2024-01-02/Aéroport/batch_10-00-00-000000.json": "[{\"sensor_id\": \"S5\"",
+    }
+    for rel, content in files.items():
+        path = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(content)
+    listing = raw_zone.read_legacy_files(spark, scratch)
+    got = {r.file_path: r for r in listing.collect()}
+    assert set(got) == set(files)
+    assert all(got[k].content == v and got[k].size_bytes == len(v.encode()) for k, v in files.items())
+    scanned = legacy.scan_raw_json(listing).collect()
+    assert sorted(str(r.sensor_id) for r in scanned) == ["None", "S1", "S2", "S3", "S4"]
+    s2 = [r for r in scanned if r.sensor_id == "S2"][0]
+    assert s2.occupancy_rate is None and s2.zone == "Zone Industrielle"
+    health = {r.file_path: r.status for r in legacy.legacy_file_health(listing).collect()}
+    assert health["2024-01-02/Aéroport/batch_10-00-00-000000.json"] == "bad"
+    assert health["2024-01-01/Centre-Ville/batch_08-00-00-000000.json"] == "ok"
