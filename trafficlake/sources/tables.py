@@ -30,11 +30,13 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     table stored as one file is a single split; since parsing JSON and time
     text is CPU-bound, a round-robin repartition lets every core work on it.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_readings(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
