@@ -145,6 +145,19 @@ def test_compaction_bounds_files_and_keeps_rows(spark, scratch):
     assert os.path.isdir(replaced)
 
 
+def test_compaction_of_selected_dates(spark, scratch):
+    zone = os.path.join(scratch, "zone")
+    df = edge_df(spark).unionByName(edge_df(spark))
+    raw_zone.append_readings(df, zone, max_rows_per_file=1)
+    before = rows_of(raw_zone.read_native_zone(spark, zone).collect())
+    other = glob.glob(os.path.join(zone, "event_date=2024-01-02*", "zone_key=*", "*.json"))
+    raw_zone.compact_native_zone(spark, zone, target_rows=100, dates=["2024-01-01"])
+    assert rows_of(raw_zone.read_native_zone(spark, zone).collect()) == before
+    for folder in glob.glob(os.path.join(zone, "event_date=2024-01-01", "zone_key=*")):
+        assert len([f for f in os.listdir(folder) if f.endswith(".json")]) == 1
+    assert sorted(glob.glob(os.path.join(zone, "event_date=2024-01-02*", "zone_key=*", "*.json"))) == sorted(other)
+
+
 def test_pack_json_batches_laws(spark):
     df = edge_df(spark).unionByName(edge_df(spark).where("zone = 'Centre-Ville'"))
     packed = batches.pack_json_batches(df, size=2).collect()

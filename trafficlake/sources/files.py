@@ -49,3 +49,23 @@ def list_files(spark: SparkSession, path: str, suffix: str = ""):
         if not hidden and name.endswith(suffix):
             out.append(str(st.getPath()))
     return out
+
+
+def child_names(spark: SparkSession, path: str, prefix: str = ""):
+    """Names of the direct sub-folders of ``path`` starting with ``prefix``."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    )
+
+
+def rename_into(spark: SparkSession, src: str, dst: str) -> bool:
+    """Renames ``src`` to ``dst``, creating ``dst``'s parent folder first."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    fs.mkdirs(d.getParent())
+    return bool(fs.rename(s, d))
