@@ -246,3 +246,29 @@ def silent_sensors(df: DataFrame, silence_hours: float = 6.0) -> DataFrame:
     return last.select("sensor_id", "last_seen", (gap_us / 3.6e9).alias("silent_hours")).where(
         F.col("silent_hours") > F.lit(float(silence_hours))
     )
+
+
+# Five-minute intervals in a day.
+INTERVALS_PER_DAY = 288
+
+
+def sensor_uptime_daily(df: DataFrame) -> DataFrame:
+    """Per (sensor, day): readings, five-minute intervals holding at least one reading,
+    and their share of the day's 288 intervals, to spot sensors with partial outages.
+
+    Readings are first counted per (sensor, day, interval), which spreads a busy
+    sensor over its intervals, then rolled up per day.
+    """
+    slot = F.hour("ts") * 12 + F.floor(F.minute("ts") / 5)
+    per_slot = (
+        _timed(df, "sensor_id")
+        .where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id", F.to_date("ts").alias("day"), slot.alias("slot"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count("ts").alias("_timed"))
+        .where(F.col("_timed") > 0)
+    )
+    return (
+        per_slot.groupBy("sensor_id", "day")
+        .agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("active_intervals"))
+        .withColumn("uptime", F.col("active_intervals") / F.lit(float(INTERVALS_PER_DAY)))
+    )

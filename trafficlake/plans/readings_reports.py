@@ -175,3 +175,7 @@ def traffic_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
     return sequences.sensor_reporting_gaps(read_readings(spark, root))
+
+
+def sensor_uptime_daily(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.sensor_uptime_daily(read_readings(spark, root))
