@@ -46,16 +46,18 @@ def build_session(master: str = None, app_name: str = "trafficlake", conf: dict
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a new temporary folder is
-    created and registered as the session's checkpoint folder.
+    When the session names none (a local run), the SparkContext's checkpoint
+    folder is used, and if that is unset too a new temporary folder is
+    registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="trafficlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if root:
+        return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trafficlake-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
