@@ -84,6 +84,31 @@ def publish_readings(
         messages.write.mode("append").parquet(folder)
 
 
+def publish_stream(
+    readings: DataFrame,
+    checkpoint: str,
+    folder: str = None,
+    kafka_servers: str = None,
+    topic: str = None,
+    trigger=None,
+):
+    """Publishes a stream of readings as unkeyed JSON messages; returns the streaming query.
+
+    The Kafka sink delivers at least once (a replayed micro-batch may publish
+    twice); the offline file-backed topic is an exactly-once file sink.
+    """
+    from trafficlake.streaming.triggers import with_trigger
+
+    messages = encode_messages(readings).select(
+        F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value")
+    )
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    if kafka_servers:
+        writer = writer.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic)
+        return with_trigger(writer, trigger).start()
+    return with_trigger(writer.format("parquet"), trigger).start(folder)
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of a file-backed topic written by :func:`publish_readings`: key bytes and value text."""
     return spark.read.parquet(folder).select("key", F.col("value").cast("string").alias("value"))
