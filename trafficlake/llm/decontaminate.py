@@ -60,12 +60,13 @@ def windows(length: int, step: int) -> str:
 
 
 def benchmark_windows(items: DataFrame, window: int, run: int) -> DataFrame:
-    """(item_id, length, item_at, hash): every window of long items, short items whole."""
+    """(item_id, length, whole, item_at, hash): every window of long items, short items whole."""
     short = F.expr("array(named_struct('at', 1, 'hash', xxhash64(words)))")
-    cut = F.when(F.size("words") >= run, F.expr(windows(window, 1))).otherwise(short)
-    length = F.when(F.size("words") >= run, window).otherwise(F.size("words")).alias("length")
-    return items.select("item_id", length, F.explode(cut).alias("w")).select(
-        "item_id", "length", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")
+    whole = F.size("words") < run
+    length = F.when(whole, F.size("words")).otherwise(window).alias("length")
+    cut = F.explode(F.when(whole, short).otherwise(F.expr(windows(window, 1)))).alias("w")
+    return items.select("item_id", length, whole.alias("whole"), cut).select(
+        "item_id", "length", "whole", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")
     )
 
 
@@ -113,13 +114,14 @@ def contaminated(
     texts = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
     items = texts.withColumn("words", template_words(F.col("text"), False)).where(F.size("words") >= shortest)
     keys = stored(benchmark_windows(items, window, run), "benchmark-windows")
-    lengths = sorted(r[0] for r in keys.select("length").distinct().collect())
+    # One step for each length of window; whole items must be met wherever they begin.
+    steps = {r.length: 1 if r.whole else step for r in keys.groupBy("length").agg(F.max("whole").alias("whole")).collect()}
     if keys.count() <= broadcast_windows:
         keys = F.broadcast(keys)
 
     named = docs.select("doc_id", text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     words = named.select("doc_id", "text_key", template_words(F.col("text"), False).alias("words"))
-    families = [F.expr(windows(n, step if n == window else 1)) for n in lengths or [window]]
+    families = [F.expr(windows(n, k)) for n, k in sorted(steps.items() or [(window, step)])]
     probes = words.select("doc_id", "text_key", F.explode(F.concat(*families)).alias("w"))
     probes = probes.select("doc_id", "text_key", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
     hits = probes.join(keys, "hash").select("doc_id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))

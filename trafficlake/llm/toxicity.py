@@ -30,7 +30,7 @@ from trafficlake.llm.common import stored, text_blocks
 #: Turns every ASCII character but a-z into a space.
 LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 #: A word's features besides itself: its first letters, so many of them.
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7, 8)
 #: Highest number of toxic words in each toxic grade but the last.
 GRADES = (2, 5)
 
@@ -55,7 +55,7 @@ def sample_words(labelled: DataFrame) -> pa.Table:
 
 
 def word_features(words: pa.Array) -> list:
-    """The features of each word, one array for the words and one for each stem length; short words have no stem."""
+    """The features of each word: an array of the words and one for each stem length (NULL for shorter words)."""
     stems = []
     for n in STEMS:
         stem = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "", "*")
@@ -63,7 +63,7 @@ def word_features(words: pa.Array) -> list:
     return [words, *stems]
 
 
-def fit(toxic: np.ndarray, lengths: np.ndarray, words: pa.Array, least: int = 4, lift: float = 8.0, rounds: int = 400) -> dict:
+def fit(toxic: np.ndarray, lengths: np.ndarray, words: pa.Array, least: int = 4, lift: float = 25.0, rounds: int = 400) -> dict:
     """Fits the model on texts of ``lengths`` words each: weights by feature, and thresholds.
 
     Only features that occur in ``least`` toxic texts, and ``lift`` times as often in
@@ -146,7 +146,7 @@ def scorer(model):
     return run
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, limit: float = 0.5, sample: int = 10_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, limit: float = 0.3, sample: int = 10_000) -> DataFrame:
     """One row per row of ``docs``: doc_id, severity (0 to 3, expected grade) and toxic (severity >= limit)."""
     model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, sample))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("__text"))
@@ -154,7 +154,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, limit: float = 0.5, sampl
     return scored.withColumn("toxic", F.col("severity") >= limit)
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5, sample: int = 10_000) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.3, sample: int = 10_000) -> DataFrame:
     """``docs`` without the toxic ones, with all their columns; rows are scored in place and never shuffled."""
     model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, sample))
     names = docs.columns
