@@ -21,35 +21,35 @@ apache-2 | 2 | apache license | apache license (?:version |v )?2(?: 0)?
 apache-2 | 2 | apache 2 | apache 2(?: 0)? license
 apache-2 | 2 | license apache 2 0 | license(?: identifier)? apache 2 0
 apache-2 | 3 | apache license | (?:the )?apache license
-gpl-1 | 2 | general public license | (?<!lesser )(?<!affero )general public license (?:version |v )?1(?: 0)?
+gpl-1 | 2 | general public license | (?<!lesser )(?<!affero )(?:gnu )?general public license (?:version |v )?1(?: 0)?
 gpl-2 | 1 | general public license | under the (?:terms of the )?gnu general public license(?: gpl)? (?:version |v )2
-gpl-2 | 2 | general public license | (?<!lesser )(?<!library )(?<!affero )general public license (?:version |v )?2(?: 0)?
+gpl-2 | 2 | general public license | (?<!lesser )(?<!library )(?<!affero )(?:gnu )?general public license (?:version |v )?2(?: 0)?
 gpl-2 | 2 | gplv2 | (?:gnu )?gplv2
 gpl-2 | 2 | gpl 2 0 | (?<!l)gpl 2 0(?: only| or later)?
 gpl-3 | 1 | general public license | under the (?:terms of the )?gnu general public license(?: gpl)? (?:version |v )3
-gpl-3 | 2 | general public license | (?<!lesser )(?<!affero )general public license (?:version |v )?3(?: 0)?
+gpl-3 | 2 | general public license | (?<!lesser )(?<!affero )(?:gnu )?general public license (?:version |v )?3(?: 0)?
 gpl-3 | 2 | gplv3 | (?:gnu )?gplv3
 gpl-3 | 2 | gpl 3 0 | gpl 3 0(?: only| or later)?
 gpl | 1 | general public license | redistribute it and or modify it under the terms of the gnu general public license
 gpl | 3 | general public license | (?:gnu )?general public license
 gpl | 3 | gnu gpl | gnu gpl
-lgpl-2 | 2 | library general public license | library general public license (?:version |v )?2(?: 0)?
-lgpl-2.1 | 2 | lesser general public license | lesser general public license (?:version |v )?2 1
+lgpl-2 | 2 | library general public license | (?:gnu )?library general public license (?:version |v )?2(?: 0)?
+lgpl-2.1 | 2 | lesser general public license | (?:gnu )?lesser general public license (?:version |v )?2 1
 lgpl-2.1 | 2 | lgpl | lgpl ?v? ?2 1
-lgpl-3 | 2 | lesser general public license | lesser general public license (?:version |v )?3(?: 0)?
+lgpl-3 | 2 | lesser general public license | (?:gnu )?lesser general public license (?:version |v )?3(?: 0)?
 lgpl-3 | 2 | lgplv3 | lgplv3
 lgpl-3 | 2 | lgpl 3 0 | lgpl 3 0
 lgpl | 3 | lesser general public license | (?:gnu )?lesser general public license
 lgpl | 3 | gnu lgpl | gnu lgpl
 agpl-3 | 1 | affero general public license | under the (?:terms of the )?gnu affero general public license(?: version 3)?
-agpl-3 | 2 | affero general public license | affero general public license (?:version |v )?3(?: 0)?
+agpl-3 | 2 | affero general public license | (?:gnu )?affero general public license (?:version |v )?3(?: 0)?
 agpl-3 | 2 | agplv3 | agplv3
 agpl-3 | 2 | agpl 3 0 | agpl 3 0
-agpl-1 | 2 | affero general public license | affero general public license (?:version |v )?1(?: 0)?
+agpl-1 | 2 | affero general public license | (?:gnu )?affero general public license (?:version |v )?1(?: 0)?
 agpl | 3 | affero general public license | (?:gnu )?affero general public license
-gfdl-1.1 | 2 | free documentation license | free documentation license version 1 1
-gfdl-1.2 | 2 | free documentation license | free documentation license version 1 2
-gfdl-1.3 | 2 | free documentation license | free documentation license version 1 3
+gfdl-1.1 | 2 | free documentation license | (?:gnu )?free documentation license version 1 1
+gfdl-1.2 | 2 | free documentation license | (?:gnu )?free documentation license version 1 2
+gfdl-1.3 | 2 | free documentation license | (?:gnu )?free documentation license version 1 3
 gfdl | 3 | free documentation license | (?:gnu )?free documentation license
 bsd-2 | 1 | simplified bsd license | simplified bsd license
 bsd-2 | 2 | 2 clause bsd | 2 clause bsd(?: license)?

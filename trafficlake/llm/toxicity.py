@@ -54,13 +54,19 @@ def sample_words(labelled: DataFrame) -> pa.Table:
     return labelled.select("toxic", "text").mapInArrow(run, "toxic int, words array<string>").toArrow()
 
 
-def word_features(words: pa.Array) -> list:
-    """The features of each word: an array of the words and one for each stem length (NULL for shorter words)."""
-    stems = []
-    for n in STEMS:
-        stem = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "", "*")
-        stems.append(pc.if_else(pc.greater_equal(pc.utf8_length(words), n), stem, None))
-    return [words, *stems]
+def stems_of(words: pa.Array, n: int) -> pa.Array:
+    """The first ``n`` letters of each word and a star; NULL for shorter words."""
+    stem = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "", "*")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), n), stem, pa.scalar(None, pa.string()))
+
+
+def marking(toxic: np.ndarray, owner: np.ndarray, feature: np.ndarray, size: int, least: int, lift: float) -> np.ndarray:
+    """Which features mark toxic texts; ``owner`` and ``feature`` say what each text holds."""
+    once = np.unique(owner * np.int64(size) + feature)
+    bad = toxic[once // size] == 1
+    in_toxic, in_clean = (np.bincount(once[b] % size, minlength=size) for b in (bad, ~bad))
+    rate = in_toxic / toxic.sum() / ((in_clean + 0.5) / (len(toxic) - toxic.sum()))
+    return (in_toxic >= least) & (rate >= lift)
 
 
 def fit(toxic: np.ndarray, lengths: np.ndarray, words: pa.Array, least: int = 4, lift: float = 25.0, rounds: int = 400) -> dict:
@@ -73,28 +79,30 @@ def fit(toxic: np.ndarray, lengths: np.ndarray, words: pa.Array, least: int = 4,
     if not toxic.any() or toxic.all():
         return nothing
     n = len(toxic)
-    text = np.repeat(np.arange(n), lengths)
+    text = np.repeat(np.arange(n, dtype=np.int32), lengths)
     coded = words.dictionary_encode()
     word = coded.indices.to_numpy()
-    features = pa.concat_arrays([a.cast(pa.string()) for a in word_features(coded.dictionary)]).dictionary_encode()
-    of_word = features.indices.fill_null(-1).to_numpy().reshape(len(STEMS) + 1, -1)
-    owner, column = np.tile(text, len(STEMS) + 1), of_word[:, word].ravel()
-    owner, column = owner[column >= 0], column[column >= 0]
-    size = len(features.dictionary)
-    once = np.unique(owner * size + column)
-    bad = toxic[once // size] == 1
-    in_toxic, in_clean = (np.bincount(once[b] % size, minlength=size) for b in (bad, ~bad))
-    rate = in_toxic / toxic.sum() / ((in_clean + 0.5) / (n - toxic.sum()))
-    chosen = (in_toxic >= least) & (rate >= lift)
-    if not chosen.any():
+    names, owners, columns, toxic_word = [], [], [], np.zeros(len(coded.dictionary), bool)
+    for stem in (0, *STEMS):  # one kind of feature at a time keeps the driver's memory small
+        kind = (stems_of(coded.dictionary, stem) if stem else coded.dictionary).dictionary_encode()
+        if not len(kind.dictionary):
+            continue
+        of_word = kind.indices.fill_null(-1).to_numpy()
+        feature = of_word[word]
+        held = feature >= 0
+        chosen = marking(toxic, text[held], feature[held], len(kind.dictionary), least, lift)
+        toxic_word |= (of_word >= 0) & chosen[of_word]
+        held &= chosen[feature]
+        owners.append(text[held])
+        columns.append((np.cumsum(chosen) - 1 + len(names))[feature[held]])
+        names += kind.dictionary.filter(pa.array(chosen)).to_pylist()
+    if not names:
         return nothing
-    toxic_word = (chosen[of_word] & (of_word >= 0)).any(axis=0)
+    owner, column = np.concatenate(owners), np.concatenate(columns)
     counts = np.bincount(text[toxic_word[word]], minlength=n)
     grade = np.where(toxic == 1, 1 + np.searchsorted(GRADES, counts), 0)
-    owner, column = owner[chosen[column]], column[chosen[column]]
-    column = (np.cumsum(chosen) - 1)[column]
 
-    k = int(chosen.sum())
+    k = len(names)
     weights, momentum, cuts = np.zeros(k), np.zeros(k), np.arange(1.0, len(GRADES) + 2)
     above = (grade[:, None] > np.arange(len(cuts))).astype(float)
     scale = np.maximum(np.bincount(column, minlength=k), 1.0)
@@ -105,7 +113,6 @@ def fit(toxic: np.ndarray, lengths: np.ndarray, words: pa.Array, least: int = 4,
         momentum = 0.9 * momentum + 0.1 * slope
         weights = np.maximum(weights + 0.5 * momentum, 0)
         cuts = np.sort(cuts - 2.0 * error.mean(axis=0))
-    names = features.dictionary.filter(pa.array(chosen)).to_pylist()
     return {"weights": dict(zip(names, weights.tolist())), "thresholds": cuts}
 
 
