@@ -5,6 +5,7 @@ import datetime
 import glob
 import json
 import os
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tests.rows import EDGE_ROWS, edge_df
 from trafficlake.operators import batches, daily, kpis, legacy, publish
 from trafficlake.plans.jobs import embedded_serving_database
 from trafficlake.schema import READING_COLUMNS, READING_SCHEMA
-from trafficlake.sources import raw_zone, sinks
+from trafficlake.sources import files, raw_zone, sinks
 from trafficlake.sources.tables import read_raw_batches, read_readings
 
 
@@ -132,17 +133,46 @@ def test_compaction_bounds_files_and_keeps_rows(spark, scratch):
     df = edge_df(spark).unionByName(edge_df(spark)).unionByName(edge_df(spark))
     raw_zone.append_readings(df, zone, max_rows_per_file=1)
     before = rows_of(raw_zone.read_native_zone(spark, zone).collect())
-    replaced = raw_zone.compact_native_zone(spark, zone, target_rows=2)
-    after = rows_of(raw_zone.read_native_zone(spark, zone).collect())
-    assert after == before
-    counts = {}
-    for r in raw_zone.read_native_zone(spark, zone).groupBy("event_date", "zone_key").count().collect():
-        counts[(r.event_date, r.zone_key)] = r["count"]
-    for folder in glob.glob(os.path.join(zone, "event_date=*", "zone_key=*")):
-        n_files = len([f for f in os.listdir(folder) if f.endswith(".json")])
-        n_rows = sum(1 for f in os.listdir(folder) if f.endswith(".json") for _ in open(os.path.join(folder, f)))
-        assert n_files <= -(-n_rows // 2)
-    assert os.path.isdir(replaced)
+    raw_zone.compact_native_zone(spark, zone, target_rows=2)
+    found = raw_zone.read_native_zone(spark, zone)
+    assert rows_of(found.collect()) == before
+    for folder, paths in zone_folders(found).items():
+        n_rows = sum(1 for f in paths for _ in open(f))
+        assert len(paths) <= -(-n_rows // 2), folder
+
+
+def zone_folders(readings):
+    """The files that a read of the zone opens, by date and zone folder."""
+    out = {}
+    for url in readings.inputFiles():
+        path = unquote(url.removeprefix("file://"))
+        out.setdefault(path[path.index("event_date=") : path.rindex("/")], []).append(path)
+    return out
+
+
+def test_compaction_keeps_rows_appended_meanwhile(spark, scratch, monkeypatch):
+    zone = os.path.join(scratch, "zone")
+    raw_zone.append_readings(edge_df(spark), zone, max_rows_per_file=1)
+    switch = files.write_new_text
+
+    def append_first(*args):
+        raw_zone.append_readings(edge_df(spark), zone)
+        switch(*args)
+
+    monkeypatch.setattr(files, "write_new_text", append_first)
+    raw_zone.compact_native_zone(spark, zone)
+    twice = rows_of(raw_zone.read_native_zone(spark, zone).drop("event_date", "zone_key").collect())
+    assert twice == rows_of(edge_df(spark).unionByName(edge_df(spark)).collect())
+    # A run that stops before the switch leaves the zone complete, and a later one compacts all.
+    monkeypatch.setattr(files, "write_new_text", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        raw_zone.compact_native_zone(spark, zone)
+    assert rows_of(raw_zone.read_native_zone(spark, zone).drop("event_date", "zone_key").collect()) == twice
+    monkeypatch.setattr(files, "write_new_text", switch)
+    raw_zone.compact_native_zone(spark, zone)
+    found = raw_zone.read_native_zone(spark, zone)
+    assert rows_of(found.drop("event_date", "zone_key").collect()) == twice
+    assert all(len(paths) == 1 for paths in zone_folders(found).values())
 
 
 def test_compaction_of_selected_dates(spark, scratch):
@@ -150,12 +180,15 @@ def test_compaction_of_selected_dates(spark, scratch):
     df = edge_df(spark).unionByName(edge_df(spark))
     raw_zone.append_readings(df, zone, max_rows_per_file=1)
     before = rows_of(raw_zone.read_native_zone(spark, zone).collect())
-    other = glob.glob(os.path.join(zone, "event_date=2024-01-02*", "zone_key=*", "*.json"))
+    small = zone_folders(raw_zone.read_native_zone(spark, zone))
     raw_zone.compact_native_zone(spark, zone, target_rows=100, dates=["2024-01-01"])
-    assert rows_of(raw_zone.read_native_zone(spark, zone).collect()) == before
-    for folder in glob.glob(os.path.join(zone, "event_date=2024-01-01", "zone_key=*")):
-        assert len([f for f in os.listdir(folder) if f.endswith(".json")]) == 1
-    assert sorted(glob.glob(os.path.join(zone, "event_date=2024-01-02*", "zone_key=*", "*.json"))) == sorted(other)
+    found = raw_zone.read_native_zone(spark, zone)
+    assert rows_of(found.collect()) == before
+    for folder, paths in zone_folders(found).items():
+        if folder.startswith("event_date=2024-01-01/"):
+            assert len(paths) == 1
+        else:  # the other days keep their files
+            assert sorted(paths) == sorted(small[folder])
 
 
 def test_pack_json_batches_laws(spark):

@@ -5,7 +5,6 @@ is a convenience for command-line use and tests.
 """
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,21 +18,6 @@ RECOMMENDED_CONF = {
 }
 
 
-# Settings for large clusters (hundreds of executors, inputs of many terabytes):
-# adaptive execution sizes shuffle partitions from a high starting count and
-# splits skewed ones; scans read 256 MB splits; streaming state lives in
-# RocksDB instead of executor heap.
-LARGE_CLUSTER_CONF = {
-    "spark.sql.shuffle.partitions": "8000",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
-
 def build_session(master: str = None, app_name: str = "trafficlake", conf: dict = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -46,17 +30,18 @@ def build_session(master: str = None, app_name: str = "trafficlake", conf: dict
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), the SparkContext's checkpoint
-    folder is used, and if that is unset too a new temporary folder is
-    registered as the checkpoint folder.
+    When the session names none, the SparkContext's checkpoint folder is used,
+    and if that is unset too, a folder in the user's home on Spark's default file
+    system.  On a cluster that must be a shared one: a local disk is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trafficlake-"))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    home = jvm.org.apache.hadoop.fs.FileSystem.get(conf).getHomeDirectory().toString()
+    if home.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(f"{home}/trafficlake-checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -1,5 +1,7 @@
 """Small file-system helpers over Hadoop's FileSystem API (works for any Hadoop-supported store)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,50 +24,47 @@ def modified_ms(spark: SparkSession, path: str):
     return int(fs.getFileStatus(p).getModificationTime())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
-    return bool(fs.rename(s, d))
-
-
-def delete_tree(spark: SparkSession, path: str) -> bool:
-    """Deletes a folder this library created earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    return bool(fs.delete(p, True))
-
+def list_files(spark: SparkSession, path: str, suffix: str = "", within: str = None):
+    """Data files under a folder, recursively, without those below names that begin with '_' or '.'.
 
-def list_files(spark: SparkSession, path: str, suffix: str = ""):
-    """Visible data files (names not starting with '_' or '.') under a folder, recursively."""
+    ``within`` (default ``path``) is the folder below which such names count.
+    """
     fs, p = _fs_path(spark, path)
     out = []
     if not fs.exists(p):
         return out
+    base = str(fs.makeQualified(_fs_path(spark, within or path)[1]).toUri().getPath()).rstrip("/")
     it = fs.listFiles(p, True)
     while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        rel = str(st.getPath().toUri().getPath())
-        hidden = any(part.startswith(("_", ".")) for part in rel.split("/") if part)
-        if not hidden and name.endswith(suffix):
-            out.append(str(st.getPath()))
-    return out
+        found = it.next().getPath()
+        below = str(found.toUri().getPath())[len(base) :].split("/")
+        if found.getName().endswith(suffix) and not any(part.startswith(("_", ".")) for part in below if part):
+            out.append(str(found))
+    return sorted(out)
 
 
-def child_names(spark: SparkSession, path: str, prefix: str = ""):
-    """Names of the direct sub-folders of ``path`` starting with ``prefix``."""
+def child_files(spark: SparkSession, path: str, suffix: str = ""):
+    """Names of the files directly in ``path``, sorted."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(p)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    )
-
-
-def rename_into(spark: SparkSession, src: str, dst: str) -> bool:
-    """Renames ``src`` to ``dst``, creating ``dst``'s parent folder first."""
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
-    fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
+    names = (st.getPath().getName() for st in fs.listStatus(p) if not st.isDirectory())
+    return sorted(n for n in names if n.endswith(suffix) and not n.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file's whole content."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Creates a text file in one atomic step; raises if the file exists already."""
+    fs, p = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{p.getParent()}/.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise FileExistsError(path)
+
+

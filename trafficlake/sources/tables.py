@@ -17,32 +17,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """The stored table ``name``; see :func:`spread_partitions`."""
-    df = spark.read.parquet(table_path(root, name))
-    return spread_partitions(df) if spread else df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The stored table ``name``."""
+    return spark.read.parquet(table_path(root, name))
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Spreads a scan over all cores when it has fewer input splits than cores.
-
-    Large tables arrive in many splits and are returned unchanged.  A small
-    table stored as one file is a single split; since parsing JSON and time
-    text is CPU-bound, a round-robin repartition lets every core work on it.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def read_readings(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
-    """Readings with exactly the eight typed columns.  ``spread=False`` keeps the
-    table's row order (file order) in the partitions."""
-    return enforce_reading_types(read_table(spark, root, "readings", spread))
+def read_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with exactly the eight typed columns."""
+    return enforce_reading_types(read_table(spark, root, "readings"))
 
 
 def enforce_reading_types(df: DataFrame) -> DataFrame:
