@@ -59,6 +59,9 @@ AROUND = re.compile(
     r"|contentinfo)(?=$|[\s_-])",
     re.I,
 )
+#: Elements that earn points, and siblings of the container that belong to it unless they are mostly links.
+PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "h1", "h2", "h3"}
+PROSE = {"p", "h1", "h2", "h3", "h4", "blockquote", "pre", "ul", "ol", "table", "figure"}
 #: Elements that hold an article whatever their other names say.
 MAIN = {"article", "main", "body", "html"}
 
@@ -200,7 +203,7 @@ def score(root: Element) -> list:
             element.parent.text += element.text
             element.parent.linked += element.linked
             element.parent.commas += element.commas
-        if element.text and (element.tag in ("p", "pre", "blockquote", "td", "li", "h1", "h2", "h3") or element.tag in BLOCKS and any(t.strip() for t in own)):
+        if element.text and (element.tag in PARAGRAPHS or element.tag in BLOCKS and any(t.strip() for t in own)):
             points = (1 + element.commas + min(element.text / 100, 3)) * (1 - density(element))
             up, share = element.parent or element, 1.0
             while up and share >= 0.125:
@@ -219,7 +222,6 @@ def main_text(page: str) -> str:
     root = parse(page)
     order = score(root)
     best = max(order, key=lambda e: e.points * (1 - density(e)))
-    # A lone wrapper's siblings may belong to the article: climb while most of the parent's text isn't in `best`.
     if not best.parent:
         return "\n".join(blocks_of(best))
     enough = max(10.0, best.points * 0.2)
@@ -227,7 +229,7 @@ def main_text(page: str) -> str:
     for sibling in best.parent.children:
         if isinstance(sibling, str):
             continue
-        prose = sibling.tag in ("p", "h1", "h2", "h3", "h4", "blockquote", "pre", "ul", "ol", "table", "figure") and density(sibling) < 0.25
+        prose = sibling.tag in PROSE and density(sibling) < 0.25
         if sibling is best or prose or sibling.points * (1 - density(sibling)) >= enough:
             out += blocks_of(sibling)
     return "\n".join(out)

@@ -215,7 +215,8 @@ def probes(nodes: DataFrame, plan: list) -> DataFrame:
                 own = fps.view(np.uint64) & np.uint64(mask)
                 for change in changes:
                     value = (own ^ np.uint64(change)).view(np.int64)
-                    yield pa.record_batch([pa.array(np.full(len(fps), part)), pa.array(value), pa.array(fps)], names=["part", "value", "fp"])
+                    columns = [pa.array(c) for c in (np.full(len(fps), part), value, fps)]
+                    yield pa.record_batch(columns, names=["part", "value", "fp"])
 
     return nodes.select("fp").mapInArrow(run, "part long, value long, fp long")
 
