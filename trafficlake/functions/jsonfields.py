@@ -4,7 +4,8 @@ Messages and raw-zone lines are parsed with Spark's ``try_parse_json`` into a
 ``VARIANT`` and each reading field is read by exact name according to the JSON
 kind of its value:
 
-* text fields take a JSON string unchanged, or the text of a JSON number;
+* text fields take a JSON string unchanged, or the text of a JSON number
+  (:func:`quote_text_numbers` keeps it as written, such as ``1.50``);
 * ``vehicle_count`` and ``occupancy_rate`` take a JSON integer within 32-bit
   range (a fraction such as ``1.0`` or ``42.5`` is not an integer);
 * ``average_speed`` takes any JSON number, as a double.
@@ -17,7 +18,11 @@ The variant parser is strict (no single quotes, NaN, leading zeros or raw
 control characters) but stops after the first complete value.  To require
 that the text is exactly one value, the text is parsed inside a two-element
 array whose second element is a sentinel string: ``[<text>,"<sentinel>"]``.
-Trailing text either breaks that parse or changes the array's shape.
+Trailing text either breaks that parse or changes the array's shape.  An
+object that repeats a key is not accepted.
+
+A variant holds at most some ten megabytes, so a line with an array of readings
+is parsed to one variant for each element (:func:`line_items`).
 """
 
 from pyspark.sql import Column
@@ -29,6 +34,12 @@ from trafficlake.schema import DOUBLE_FIELDS, INT_FIELDS, READING_COLUMNS, TEXT_
 _SENTINEL = "\\u0000end-of-record\\u0000"
 _SENTINEL_VALUE = "\u0000end-of-record\u0000"
 
+# A text field's key and the JSON number after it.  An escaped quote before the key is part of a string.
+_TEXT_NUMBER = (
+    r'(?<!\\)("(?:' + "|".join(TEXT_FIELDS) + r')"\s*:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+)
+
 # Kind names reported by schema_of_variant.
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FLOAT_KINDS = ("FLOAT", "DOUBLE")
@@ -38,11 +49,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_utf8(binary) -> Column:
-    """True when the bytes are valid UTF-8."""
-    return F.is_valid_utf8(_col(binary).cast("string"))
-
-
 def utf8_text(binary) -> Column:
     """The bytes as text when they are valid UTF-8, else NULL."""
     return F.try_validate_utf8(_col(binary).cast("string"))
@@ -60,6 +66,35 @@ def parse_single_value(text) -> Column:
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def quote_text_numbers(text) -> Column:
+    """The JSON text with numbers in text fields turned into strings, digit for digit."""
+    return F.regexp_replace(_col(text), _TEXT_NUMBER, '$1"$2"')
+
+
+def parse_reading(text) -> Column:
+    """Like :func:`parse_single_value`, for text that holds a reading."""
+    return parse_single_value(quote_text_numbers(text))
+
+
+def line_items(line) -> Column:
+    """The VARIANT values a raw-zone line holds: an array's elements, or the line's one object.
+
+    NULL when the line is neither, or not strict JSON.
+    """
+    quoted = quote_text_numbers(line)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',["' + _SENTINEL + '"]]'))
+
+    def alone(parts):
+        is_last = F.try_variant_get(parts[1][0], "$", "string") == F.lit(_SENTINEL_VALUE)
+        return F.when((F.size(parts) == 2) & is_last, parts[0])
+
+    # As arrays of one, so that transform parses the line once for all uses of its value.
+    elements = F.transform(F.array(F.from_json(wrapped, "array<array<variant>>", strict)), alone)[0]
+    single = F.transform(F.array(parse_single_value(quoted)), lambda v: F.when(is_object(v), F.array(v)))[0]
+    return F.when(_col(line).rlike(r"^\s*\["), elements).otherwise(single)
+
+
 def kind(v) -> Column:
     """JSON kind of a VARIANT value: 'OBJECT<...>', 'ARRAY<...>', 'STRING',
     'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'BOOLEAN', 'VOID' for null, NULL for absent."""

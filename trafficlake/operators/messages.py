@@ -19,7 +19,7 @@ def parsed_messages(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """Adds ``raw_value`` (text when valid UTF-8), ``obj`` (the JSON object or NULL) and ``reason``
     (NULL for a well-formed message, else 'empty', 'invalid_utf8' or 'not_json_object')."""
     text = J.utf8_text(value)
-    parsed = messages.withColumn("raw_value", text).withColumn("_v", J.parse_single_value("raw_value"))
+    parsed = messages.withColumn("raw_value", text).withColumn("_v", J.parse_reading("raw_value"))
     reason = (
         F.when(F.length(F.col(value)) == 0, F.lit("empty"))
         .when(F.col("raw_value").isNull(), F.lit("invalid_utf8"))
