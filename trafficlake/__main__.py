@@ -1,5 +1,6 @@
 """Command-line runner: ``python -m trafficlake list`` and
-``python -m trafficlake run NAME --tables FOLDER [--out PATH] [--format parquet|json|csv]``.
+``python -m trafficlake run NAME --tables FOLDER [--out PATH] [--format parquet|json|csv]
+[--set KEY=VALUE]``.
 
 ``run`` executes one report or job of :mod:`trafficlake.plans` over a folder
 of tables and writes its result to ``--out`` (or prints the first rows).
@@ -21,7 +22,7 @@ def plan_functions() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "root"] and len(params) == 2:
+                if params[:2] == ["spark", "root"]:
                     found[name] = fn
     return found
 
@@ -36,6 +37,7 @@ def main(argv=None) -> int:
     run.add_argument("--out", help="where to write the result; prints the first rows when absent")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    run.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="session setting; repeatable")
     args = parser.parse_args(argv)
 
     plans = plan_functions()
@@ -50,7 +52,7 @@ def main(argv=None) -> int:
 
     from trafficlake.session import build_session
 
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, conf=dict(pair.split("=", 1) for pair in args.set))
     result = plans[args.name](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)

@@ -21,6 +21,9 @@ WALL_CLOCK_PATTERN = (
     r"(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
+# Group 4 is the same text without its suffix.
+_WITHOUT_SUFFIX = r"^(?=" + WALL_CLOCK_PATTERN[1:] + r")(.{10,26}?)(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
+
 # Rush hours: 8-10 in the morning and 17-19 in the evening, both ends included.
 RUSH_HOURS = (8, 9, 10, 17, 18, 19)
 
@@ -29,26 +32,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _normalized(t: Column) -> Column:
-    date_part = F.regexp_extract(t, WALL_CLOCK_PATTERN, 1)
-    clock = F.regexp_extract(t, WALL_CLOCK_PATTERN, 2)
-    clock = (
-        F.when(clock == "", F.lit("00:00:00"))
-        .when(F.length(clock) == 5, F.concat(clock, F.lit(":00")))
-        .otherwise(clock)
-    )
-    return F.concat(date_part, F.lit(" "), clock)
-
-
 def wall_clock(text="event_time") -> Column:
     """Reading time as ``timestamp_ntz``, or NULL when the text has no valid time.
 
     The shape is checked with a regular expression; the calendar (month
-    lengths, leap years, hours below 24, seconds below 60) by a cast of the
-    normalized text, which yields NULL for impossible values.
+    lengths, leap years, hours below 24, seconds below 60) by a cast,
+    which yields NULL for impossible values and for the empty text of a wrong shape.
     """
-    t = _col(text)
-    return F.when(t.rlike(WALL_CLOCK_PATTERN), _normalized(t).try_cast("timestamp_ntz"))
+    return F.regexp_extract(_col(text), _WITHOUT_SUFFIX, 4).try_cast("timestamp_ntz")
 
 
 _MICROS_PER_DAY = 86_400_000_000

@@ -5,7 +5,8 @@ A plain window partitioned by sensor would send all readings of a sensor to
 one task, and one sensor may send a third of all readings.  Instead the
 ordered sequence is cut into (sensor, day) segments:
 
-1. rows are shuffled by (sensor, day) and each segment is ordered by a window;
+1. readings are reduced to distinct instants, combined before the shuffle, and
+   each (sensor, day) segment is ordered by a window;
 2. a small per-segment summary (its last row and its last run start) is
    carried forward along each sensor's segments with a window over the
    summaries, which hold one row per sensor and day;
@@ -79,7 +80,6 @@ def congestion_episodes(
         df.where(F.col("sensor_id").isNotNull() & F.col("occupancy_rate").isNotNull())
         .select("sensor_id", "occupancy_rate", wall_clock("event_time").alias("ts"))
         .withColumn("seg", F.to_date("ts"))
-        .repartition("sensor_id", "seg")
         .groupBy("sensor_id", "seg", "ts")
         .agg(
             F.max("occupancy_rate").alias("max_occ"),
@@ -132,7 +132,6 @@ def stuck_sensors(df: DataFrame, min_run: int = 10) -> DataFrame:
         )
         .select("sensor_id", "vehicle_count", "average_speed", "occupancy_rate", wall_clock("event_time").alias("ts"))
         .withColumn("seg", F.to_date("ts"))
-        .repartition("sensor_id", "seg")
         .groupBy("sensor_id", "seg", *order)
         .agg(F.count("ts").alias("_timed"))
         .where(F.col("_timed") > 0)
@@ -186,7 +185,6 @@ def sensor_reporting_gaps(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
         df.where(F.col("sensor_id").isNotNull())
         .select("sensor_id", wall_clock("event_time").alias("ts"))
         .withColumn("seg", F.to_date("ts"))
-        .repartition("sensor_id", "seg")
         .groupBy("sensor_id", "seg", "ts")
         .agg(F.count("ts").alias("_timed"))
         .where(F.col("_timed") > 0)

@@ -57,6 +57,24 @@ def read_text(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+def switch_in(spark: SparkSession, new: str, path: str) -> str:
+    """Renames the folder ``new`` to ``path``.  What was there stays beside it under a
+    hidden name, which is returned (None if there was nothing), and returns to its
+    place if the switch fails."""
+    fs, source = _fs_path(spark, new)
+    _, target = _fs_path(spark, path)
+    earlier = None
+    if fs.exists(target):
+        earlier = f"{target.getParent()}/.{target.getName()}-until-{uuid.uuid4().hex}"
+        if not fs.rename(target, _fs_path(spark, earlier)[1]):
+            raise OSError(f"cannot replace {path}")
+    if not fs.rename(source, target):
+        if earlier:
+            fs.rename(_fs_path(spark, earlier)[1], target)
+        raise OSError(f"cannot move {new} to {path}")
+    return earlier
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Creates a text file in one atomic step; raises if the file exists already."""
     fs, p = _fs_path(spark, path)

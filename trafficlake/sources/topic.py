@@ -75,7 +75,12 @@ def publish_readings(
     readings: DataFrame, folder: str = None, kafka_servers: str = None, topic: str = None
 ) -> None:
     """Publishes every reading as one unkeyed JSON message (batch)."""
-    messages = encode_messages(readings).select(
+    publish_texts(encode_messages(readings), folder, kafka_servers, topic)
+
+
+def publish_texts(texts: DataFrame, folder: str = None, kafka_servers: str = None, topic: str = None) -> None:
+    """Publishes the text column ``value`` of every row as one unkeyed UTF-8 message (batch)."""
+    messages = texts.select(
         F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value")
     )
     if kafka_servers:
