@@ -74,20 +74,18 @@ def congestion_episodes(
     An instant is a sensor's readings at one exact time; it is congested when
     any of them is.  Rows without sensor, time or occupancy are left out.
     """
-    # Rows without a time form the NULL instant of each sensor and are dropped
-    # after the aggregation (count(ts) = 0), so the time is parsed only once.
+    # Without the explicit filter on seg, the join below would add one to a single side,
+    # and the two sides could no longer share one scan and shuffle.
     instants = (
         df.where(F.col("sensor_id").isNotNull() & F.col("occupancy_rate").isNotNull())
         .select("sensor_id", "occupancy_rate", wall_clock("event_time").alias("ts"))
         .withColumn("seg", F.to_date("ts"))
+        .where(F.col("seg").isNotNull())
         .groupBy("sensor_id", "seg", "ts")
         .agg(
             F.max("occupancy_rate").alias("max_occ"),
             F.max(F.col("occupancy_rate") > F.lit(threshold)).alias("hot"),
-            F.count("ts").alias("_timed"),
         )
-        .where(F.col("_timed") > 0)
-        .drop("_timed")
     )
     gap = F.lit(int(gap_minutes) * 60_000_000)
     in_seg = Window.partitionBy("sensor_id", "seg").orderBy("ts")
@@ -132,9 +130,9 @@ def stuck_sensors(df: DataFrame, min_run: int = 10) -> DataFrame:
         )
         .select("sensor_id", "vehicle_count", "average_speed", "occupancy_rate", wall_clock("event_time").alias("ts"))
         .withColumn("seg", F.to_date("ts"))
-        .groupBy("sensor_id", "seg", *order)
-        .agg(F.count("ts").alias("_timed"))
-        .where(F.col("_timed") > 0)
+        .where(F.col("seg").isNotNull())
+        .select("sensor_id", "seg", *order)
+        .distinct()
         .select(
             "sensor_id",
             "seg",
@@ -185,10 +183,8 @@ def sensor_reporting_gaps(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
         df.where(F.col("sensor_id").isNotNull())
         .select("sensor_id", wall_clock("event_time").alias("ts"))
         .withColumn("seg", F.to_date("ts"))
-        .groupBy("sensor_id", "seg", "ts")
-        .agg(F.count("ts").alias("_timed"))
-        .where(F.col("_timed") > 0)
-        .drop("_timed")
+        .where(F.col("seg").isNotNull())
+        .distinct()
     )
     in_seg = Window.partitionBy("sensor_id", "seg").orderBy("ts")
     local = times.select("sensor_id", "seg", "ts", F.lag("ts").over(in_seg).alias("prev_in_seg"))
