@@ -220,12 +220,9 @@ def speed_anomalies(df: DataFrame, limit: float = 3.0) -> DataFrame:
 def write_split(df: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Writes valid readings to ``clean_path`` and invalid ones, with reasons, to ``quarantine_path``.
 
-    Reasons are computed once and the judged rows cached, so the readings are
-    scanned once for both outputs.
+    The readings are scanned once for each output: a cached copy would fill the
+    executors' disks when the table is large.
     """
-    judged = df.withColumn("reasons", invalid_reasons()).cache()
-    try:
-        judged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
-        judged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        judged.unpersist()
+    judged = df.withColumn("reasons", invalid_reasons())
+    judged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
+    judged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
