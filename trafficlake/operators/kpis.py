@@ -95,6 +95,15 @@ def kpi_partial_aggregate(df: DataFrame, threshold: int = CONGESTION_THRESHOLD)
     )
 
 
+def merge_partials(partial: DataFrame) -> DataFrame:
+    """One row per (zone, road_id, road_type) from partial aggregates of several sets of readings."""
+    sums = ["n_readings", "vc_sum", "vc_count", "speed_sum", "speed_count", "congested"]
+    merged = partial.groupBy("zone", "road_id", "road_type").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("vc_max").alias("vc_max")
+    )
+    return merged.select(*partial.columns)
+
+
 def _mean(total: str, n: str):
     return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
 
