@@ -174,10 +174,9 @@ def stuck_sensors(df: DataFrame, min_run: int = 10) -> DataFrame:
 def sensor_reporting_gaps(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per silence longer than ``gap_minutes`` between consecutive reading times of a sensor.
 
-    Consecutive distinct times are compared within each (sensor, day)
-    segment; a segment's first time is compared with the previous segment's
-    last time through a window over per-segment summaries, so no task holds
-    a whole sensor's history.
+    Consecutive distinct times are compared within each (sensor, day) segment, and
+    each segment's first time with the previous segment's last one, through a window
+    over one row per segment, so no task holds a whole sensor's history.
     """
     times = (
         df.where(F.col("sensor_id").isNotNull())
@@ -187,14 +186,12 @@ def sensor_reporting_gaps(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .distinct()
     )
     in_seg = Window.partitionBy("sensor_id", "seg").orderBy("ts")
-    local = times.select("sensor_id", "seg", "ts", F.lag("ts").over(in_seg).alias("prev_in_seg"))
-    summary = local.groupBy("sensor_id", "seg").agg(F.max("ts").alias("last_ts"))
+    within = times.select("sensor_id", F.lag("ts").over(in_seg).alias("gap_start"), F.col("ts").alias("gap_end"))
+    segments = times.groupBy("sensor_id", "seg").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     by_seg = Window.partitionBy("sensor_id").orderBy("seg")
-    carried = summary.select("sensor_id", "seg", F.lag("last_ts").over(by_seg).alias("prev_seg_last"))
-    prev = F.coalesce(F.col("prev_in_seg"), F.col("prev_seg_last"))
-    gap_us = epoch_micros("ts") - epoch_micros(prev)
-    return (
-        local.join(carried, ["sensor_id", "seg"])
-        .select("sensor_id", prev.alias("gap_start"), F.col("ts").alias("gap_end"), (gap_us / 6e7).alias("gap_minutes"))
-        .where(F.col("gap_minutes") > F.lit(float(gap_minutes)))
+    between = segments.select(
+        "sensor_id", F.lag("last_ts").over(by_seg).alias("gap_start"), F.col("first_ts").alias("gap_end")
     )
+    gap_us = epoch_micros("gap_end") - epoch_micros("gap_start")
+    gaps = within.unionByName(between).withColumn("gap_minutes", gap_us / 6e7)
+    return gaps.where(F.col("gap_minutes") > F.lit(float(gap_minutes)))
