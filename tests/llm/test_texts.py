@@ -84,6 +84,21 @@ def test_article_is_found_among_its_surroundings():
     ]
 
 
+def test_names_are_only_a_hint():
+    long = "A paragraph of some length, with commas, that tells the story. " * 3
+    text = long.strip()
+    for wrapper in ('div class="site has-sidebar"', 'div class="sidebar-left"', 'div id="search-results"', "form"):
+        page = f'<body><{wrapper}><article><p>{long}</p></article></{wrapper.split()[0]}><div class="ad">Buy</div></body>'
+        assert html_text.main_text(page) == text
+        assert html_text.main_text(page.replace("article>", "div>")) == text
+    parts = (
+        '<section id="side-effects"><p>Nausea.</p></section><h2 id="related-work">Related work</h2><p id="notice">Note.</p>'
+        '<h3><span id="legal">Law</span></h3><div class="section" id="legal-status"><p>Legal.</p></div>'
+    )
+    page = f'<article><p>{long}</p>{parts}<div id="comments"><p>I disagree.</p></div></article>'
+    assert html_text.main_text(page).split("\n") == [text, "Nausea.", "Related work", "Note.", "Law", "Legal."]
+
+
 def test_sample_pages(spark):
     """In the sample pages the article element holds the text, which a regular expression can cut out too."""
     pages = {r.page_id: r.html for r in read(spark, "pages").collect()}

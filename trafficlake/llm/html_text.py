@@ -1,8 +1,10 @@
 """Main text of web pages by tree scoring.
 
-A page is read into a tree of elements.  Menus, forms, adverts, scripts and the
-like are left out by element and by the words of their class, id and role.
-Every paragraph then passes points to the elements around it, for its length
+A page is read into a tree of elements.  Menus, scripts and the like
+are left out by element.  The words of an element's class, id and role are only a
+hint, as layout names such as "sidebar-left" stand on whole pages too: adverts,
+comments and also forms are left out unless they hold an article or most of the
+page's prose.  Every paragraph then passes points to the elements around it, for its length
 and its commas: all to its parent, half to its grandparent, and so on.  An
 element's points are discounted by its link density, the share of its text that
 is in links.  The element with the best score is the article's container, and
@@ -27,21 +29,21 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S,
 )
-NAMED = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 
 #: Their content is not markup.
 RAW = {"script", "style", "noscript", "textarea", "template", "title", "iframe", "xmp", "noembed", "noframes"}
 #: Never part of an article.
 DROPPED = RAW | {
-    "nav", "footer", "aside", "form", "button", "select", "input", "option", "label", "fieldset", "menu", "dialog",
+    "nav", "footer", "aside", "button", "select", "input", "option", "label", "fieldset", "menu", "dialog",
     "svg", "canvas", "object", "embed", "applet", "map", "audio", "video", "head",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: A block of text ends where one of these begins or ends.
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "figcaption",
-    "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre",
+    "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre",
     "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 } | DROPPED
 #: Elements that close an open one of the same kind when they begin.
@@ -50,9 +52,9 @@ SIBLINGS = {
     "th": {"td", "th"}, "option": {"option"},
 }
 SCOPES = {"ul", "ol", "dl", "table", "html", "body", "article", "section", "main", "div"}
-#: Words in a class, id or role that tell parts around an article.
+#: Words in a class, id or role that hint at parts around an article.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|aside"
+    r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|aside"
     r"|footer|foot|masthead|site-?header|page-?header|top-?bar|toolbar|cookies?\w*|consent|gdpr|notice|popup|modal|overlay"
     r"|newsletter\w*|subscri\w*|signup|login|comments?|commentlist|disqus\w*|respond|replies|related|recommend\w*"
     r"|share|sharing|social|widgets?|search\w*|pagination|pager|copyright|legal|disclaimer|navigation|complementary"
@@ -64,29 +66,43 @@ PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "h1", "h2", "h3"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "blockquote", "pre", "ul", "ol", "table", "figure"}
 #: Elements that hold an article whatever their other names say.
 MAIN = {"article", "main", "body", "html"}
+#: Only the id and label of these tell their purpose; on sections, headings and text they repeat a title.
+LAYOUT = {"div", "ul", "ol", "table", "td", "center", "header"}
+SECTION = re.compile(r"(?:^|\s)(?:sections?|sect\d|chapter)(?=$|\s)", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "points", "text", "linked", "commas")
+    __slots__ = ("tag", "parent", "children", "hinted", "article", "points", "prose", "text", "linked", "commas")
 
-    def __init__(self, tag, parent):
+    def __init__(self, tag, parent, hinted=False):
         self.tag, self.parent, self.children = tag, parent, []
-        self.points, self.text, self.linked, self.commas = 0.0, 0, 0, 0
+        self.hinted, self.article = hinted, 0.0
+        self.clear()
+
+    def clear(self):
+        self.points, self.prose, self.text, self.linked, self.commas = 0.0, 0.0, 0, 0, 0
 
 
 def is_around(tag: str, attributes: str, within_article: bool) -> bool:
-    """Whether an element is a part around the article: a menu, a form, an advert, a notice."""
+    """Whether an element is surely a part around the article: a menu, a button, something hidden."""
     if tag in DROPPED or (tag == "header" and not within_article):
         return True
+    return bool(attributes) and tag not in MAIN and bool(HIDDEN.search(attributes))
+
+
+def is_hinted(tag: str, attributes: str) -> bool:
+    """Whether an element seems to be a part around the article: a form, or named as an advert, a notice, comments."""
+    if tag == "form":  # some sites put the whole page into one
+        return True
     if not attributes or tag in MAIN:
         return False
-    if HIDDEN.search(attributes):
-        return True
-    return any(AROUND.search(a or b or c) for a, b, c in NAMED.findall(attributes))
+    names = [(kind.lower(), a or b or c) for kind, a, b, c in NAMED.findall(attributes)]
+    titled = tag not in LAYOUT or any(kind == "class" and SECTION.search(name) for kind, name in names)
+    return any(AROUND.search(name) for kind, name in names if not titled or kind in ("class", "role"))
 
 
 def parse(page: str) -> Element:
-    """The tree of the page's elements without the parts around the article; leaves are strings."""
+    """The tree of the page's elements without those surely around the article; leaves are strings."""
     root = node = Element("html", None)
     at, skipped, depth, articles = 0, "", 0, 0
 
@@ -152,7 +168,7 @@ def parse(page: str) -> Element:
         elif tag in VOID:
             node.children.append(Element(tag, node))
         else:
-            node.children.append(child := Element(tag, node))
+            node.children.append(child := Element(tag, node, is_hinted(tag, m[3])))
             node = child
             articles += tag in ("article", "main")
 
@@ -193,6 +209,7 @@ def score(root: Element) -> list:
         element = stack.pop()
         order.append(element)
         stack.extend(c for c in reversed(element.children) if not isinstance(c, str))
+        element.clear()
     for element in reversed(order):
         own = [c for c in element.children if isinstance(c, str)]
         element.text += sum(len(t.strip()) for t in own)
@@ -205,13 +222,61 @@ def score(root: Element) -> list:
             element.parent.commas += element.commas
         if element.text and (element.tag in PARAGRAPHS or element.tag in BLOCKS and any(t.strip() for t in own)):
             points = (1 + element.commas + min(element.text / 100, 3)) * (1 - density(element))
+            element.prose += points
             up, share = element.parent or element, 1.0
             while up and share >= 0.125:
                 up.points += points * share
                 up, share = up.parent, share / 2
+        if element.parent:
+            element.parent.prose += element.prose
     return order
 
 
+def leave_out_hinted(order: list) -> bool:
+    """Empties the hinted elements that are not the article's own surroundings; tells if there were any.
+
+    Those stay that hold most of the page's prose, a main element, or an article, unless a
+    longer article stands clear of all hints: then theirs are comments or other stories.
+    """
+    if not any(e.hinted for e in order):
+        return False
+    clear = 0.0
+    for element in order:
+        if element.tag in ("article", "main"):
+            size = element.prose + 1 if element.tag == "article" else float("inf")
+            hinted = hints_over(element)
+            for up in hinted:
+                up.article = max(up.article, size)
+            if not hinted and element.tag == "article":
+                clear = max(clear, size)
+    most = order[0].prose / 2
+    out = [e for e in order if e.hinted and e.article <= clear and e.prose <= most]
+    for element in out:
+        element.tag, element.children = "cut", []
+    return bool(out)
+
+
+def hints_over(element: Element) -> list:
+    """The hinted elements that the element is or lies in."""
+    out = []
+    while element:
+        if element.hinted:
+            out.append(element)
+        element = element.parent
+    return out
+
+
+def clear_of_hints(order: list) -> list:
+    """The elements outside the hinted ones if an article is among them, or else all."""
+    hinted, clear = set(), []
+    for element in order:
+        if element.hinted or element.parent in hinted:
+            hinted.add(element)
+        else:
+            clear.append(element)
+    return clear if any(e.tag == "article" and e.text for e in clear) else order
+
+
 def density(element: Element) -> float:
     """Share of the element's text that is in links."""
     return element.linked / element.text if element.text else 0.0
@@ -221,7 +286,9 @@ def main_text(page: str) -> str:
     """The text of the page's article, its blocks joined by line ends."""
     root = parse(page)
     order = score(root)
-    best = max(order, key=lambda e: e.points * (1 - density(e)))
+    if leave_out_hinted(order):
+        order = score(root)
+    best = max(clear_of_hints(order), key=lambda e: e.points * (1 - density(e)))
     if not best.parent:
         return "\n".join(blocks_of(best))
     enough = max(10.0, best.points * 0.2)
