@@ -99,6 +99,18 @@ def test_names_are_only_a_hint():
     assert html_text.main_text(page).split("\n") == [text, "Nausea.", "Related work", "Note.", "Law", "Legal."]
 
 
+def test_short_parts_beside_the_container_stay():
+    long = ("A paragraph of some length without commas that tells the story. " * 3).strip()
+    body = f'<div class="body">{f"<p>{long}</p>" * 5}</div>'
+    beside = 'Loose <b>text</b> here.<div><p>One closing paragraph.</p></div><div><a href="/">Next</a></div>'
+    expected = [long] * 5 + ["Loose text here.", "One closing paragraph."]
+    assert html_text.main_text(f"<body><div>{body}{beside}</div></body>").split("\n") == expected
+    for tag in ("article", "main"):
+        assert html_text.main_text(f"<body><{tag}>{body}{beside}</{tag}></body>").split("\n") == [*expected, "Next"]
+    comments = f'<div id="comments"><article class="comment"><p>{long}</p></article></div>'
+    assert html_text.main_text(f"<main><h1>Title</h1><article>{body}</article>{comments}</main>").split("\n") == ["Title"] + [long] * 5
+
+
 def test_sample_pages(spark):
     """In the sample pages the article element holds the text, which a regular expression can cut out too."""
     pages = {r.page_id: r.html for r in read(spark, "pages").collect()}

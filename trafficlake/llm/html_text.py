@@ -7,8 +7,10 @@ comments and also forms are left out unless they hold an article or most of the
 page's prose.  Every paragraph then passes points to the elements around it, for its length
 and its commas: all to its parent, half to its grandparent, and so on.  An
 element's points are discounted by its link density, the share of its text that
-is in links.  The element with the best score is the article's container, and
-siblings that score well enough, or read like prose, join it.
+is in links.  The element with the best score is the article's container.  If it
+lies in an article or main element, all of that is the text, with the prose beside
+it.  Otherwise everything beside the container joins it, however short, unless it
+is mostly links.
 
 Pages are parsed one at a time in plain Python inside the scan's own tasks: no
 shuffle, and a lost executor costs only its pages.
@@ -19,6 +21,7 @@ is a paragraph; unclosed and crossed tags are closed where browsers would.
 
 import html
 import re
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -289,17 +292,36 @@ def main_text(page: str) -> str:
     if leave_out_hinted(order):
         order = score(root)
     best = max(clear_of_hints(order), key=lambda e: e.points * (1 - density(e)))
-    if not best.parent:
-        return "\n".join(blocks_of(best))
-    enough = max(10.0, best.points * 0.2)
-    out = []
-    for sibling in best.parent.children:
-        if isinstance(sibling, str):
+    whole, up = None, best
+    while up:  # the outermost article, or else the outermost main element
+        if up.tag == "article" or up.tag == "main" and (not whole or whole.tag == "main"):
+            whole = up
+        up = up.parent
+    return "\n".join(blocks_of(with_siblings(whole or best, best.points * 0.2, bool(whole))))
+
+
+def with_siblings(container: Element, enough: float, complete: bool) -> Element:
+    """The container and what belongs to it of its siblings; a ``complete`` one needs only prose and large parts."""
+    if not container.parent:
+        return container
+    out = Element("div", None)
+    is_loose = lambda c: isinstance(c, str) or c is not container and c.tag not in BLOCKS and c.tag != "cut"
+    for loose, group in groupby(container.parent.children, is_loose):
+        group = list(group)
+        if loose:  # text and the inline elements in it are one passage
+            text = sum(len(c.strip()) if isinstance(c, str) else c.text for c in group)
+            linked = sum(c.linked for c in group if not isinstance(c, str))
+            out.children += group if linked <= text / 2 else [Element("cut", out)]
             continue
-        prose = sibling.tag in PROSE and density(sibling) < 0.25
-        if sibling is best or prose or sibling.points * (1 - density(sibling)) >= enough:
-            out += blocks_of(sibling)
-    return "\n".join(out)
+        for sibling in group:
+            links = density(sibling)
+            if complete:
+                joins = sibling.tag in PROSE and links < 0.25
+            else:
+                joins = links <= 0.5
+            joins = joins or sibling.points * (1 - links) >= max(10.0, enough)
+            out.children.append(sibling if sibling is container or joins else Element("cut", out))
+    return out
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
