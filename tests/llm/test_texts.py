@@ -129,6 +129,17 @@ def test_recurring_lines_go(spark):
     assert found[20].text == rows[-1][1] and found[20].n_dropped == 0
 
 
+def test_a_line_recurs_from_three_unlike_texts_on(spark):
+    own = [f"{w} stands in a text of its own, which says something about {w}" for w in "ash birch cedar elm fir oak pine yew".split()]
+    line = "This work is licensed under a licence."
+    rows = [(i, f"{own[i]}\n{line}", "s") for i in range(3)]
+    rows += [(10 + i, f"{own[3]}\nheld by copies of one text only", "s") for i in range(12)]
+    rows += [(30 + i, "\n".join([*own[4:], f"near copy {'abcd'[i]}"]), "s") for i in range(4)]
+    rows += [(40 + i, f"{'xy'[i]} is here\nheld by two texts only", "s") for i in range(2)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert found == {i: own[i] if i < 3 else t for i, t, _ in rows}
+
+
 ITEM = "A farmer has 12 cows and sells 5 of them to Maria for 300 dollars each, then buys 12 more"
 
 

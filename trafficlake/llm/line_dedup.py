@@ -5,10 +5,13 @@ by their number of words, then by their leading words, which lands them in a
 leaf.  Numbers are variable from the start.  Within a leaf a line is
 generalised further: its remaining words are cut into ``FIELDS`` stretches, and
 each stretch in turn may be the variable field.  A line thus has a handful of
-templates: itself and one for each stretch left open.  A template found in
-``min_docs`` documents or more recurs, and lines that fit one are dropped.
+templates: itself and one for each stretch left open.  Lines whose template recurs
+are dropped.  An open template recurs from ``min_docs`` distinct texts on, the line
+itself already from ``min_exact`` on.  Copies of a text count once.  Below ``min_docs``
+so do all texts that consist mostly of such lines: they are near copies of each other,
+and would otherwise lose what they say.
 
-Templates are counted by hash with one entry per document, combined before each
+Templates are counted by hash with one entry per text, combined before each
 shuffle; the number of rows grows with the lines, never with their pairs.  Lines
 are named by position, and texts are put together again on their own row.
 
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from trafficlake.llm.common import stored, text_key
 
 LEADING, FIELDS = 2, 3
+#: Share of a near copy's text, at least, that is in lines which other texts hold too.
+SHARED = 2 / 3
 ZEROS, ANY_DIGIT = re.compile(rb"0+"), bytes.maketrans(b"123456789", b"000000000")
 
 
@@ -44,33 +49,61 @@ def templates_of(line: bytes) -> list:
 
 
 def parse_lines(batches):
-    """For mapInArrow over (doc_id, text_key, text): a row per document, line and template."""
+    """For mapInArrow over (doc_id, text_key, text): a row per document, line and template.
+
+    ``share`` is the part of the text that lines equal to this one make up; 0 for open templates.
+    """
     for batch in batches:
-        rows, places, hashes = [], [], []
+        rows, places, hashes, shares = [], [], [], []
         for row, text in enumerate(batch.column("text")):
-            for at, line in enumerate(text.as_py().lower().encode().split(b"\n")):
-                if line.strip():
-                    found = templates_of(line)
-                    rows += [row] * len(found)
-                    places += [at] * len(found)
-                    hashes += found
+            lines = [(at, line) for at, line in enumerate(text.as_py().lower().encode().split(b"\n")) if line.strip()]
+            found = [templates_of(line) for _, line in lines]
+            sizes = {}
+            for (_, line), templates in zip(lines, found):
+                sizes[templates[0]] = sizes.get(templates[0], 0) + len(line)
+            total = sum(sizes.values())
+            for (at, _), templates in zip(lines, found):
+                n = len(templates)
+                rows += [row] * n
+                places += [at] * n
+                hashes += templates
+                shares += [sizes[templates[0]] / total, *[0.0] * (n - 1)]
         named = batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64()))
-        columns = [*named.columns, pa.array(places, pa.int32()), pa.array(hashes, pa.int64())]
-        yield pa.record_batch(columns, names=["doc_id", "text_key", "at", "template"])
+        columns = [*named.columns, pa.array(places, pa.int32()), pa.array(hashes, pa.int64()), pa.array(shares, pa.float32())]
+        yield pa.record_batch(columns, names=["doc_id", "text_key", "at", "template", "share"])
+
 
+def recurring_templates(held: DataFrame, min_docs: int, min_exact: int) -> DataFrame:
+    """The templates that recur, of ``held``: one row per template and distinct text, with the share."""
+    counts = held.groupBy("template").agg(F.count(F.lit(1)).alias("n"), (F.max("share") > 0).alias("exact"))
+    counts = stored(counts.where((F.col("n") >= min_docs) | F.col("exact") & (F.col("n") >= min_exact)), "line-counts")
+    near_copies = (
+        held.where("share > 0")
+        .join(counts, "template", "left_semi")
+        .groupBy("text_key")
+        .agg(F.sum("share").alias("shared"))
+        .where(F.col("shared") >= SHARED)
+        .select("text_key", F.lit(1).alias("copy"))
+    )
+    few = held.join(counts.where(F.col("n") < min_docs), "template", "left_semi").join(near_copies, "text_key", "left")
+    unlike = F.count(F.lit(1)) - F.count("copy") + F.coalesce(F.max("copy"), F.lit(0))
+    few = few.groupBy("template").agg(unlike.alias("n")).where(F.col("n") >= min_exact)
+    return counts.where(F.col("n") >= min_docs).select("template").union(few.select("template"))
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
+
+def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_exact: int = 3) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, text without recurring lines, n_lines, n_dropped."""
     texts = docs.select("doc_id", text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    entries = stored(texts.mapInArrow(parse_lines, "doc_id long, text_key long, at int, template long"), "line-templates")
-    # Most templates occur once: count rows first, and documents only where that can matter.
-    often = entries.groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select("template")
+    entries = texts.mapInArrow(parse_lines, "doc_id long, text_key long, at int, template long, share float")
+    entries = stored(entries, "line-templates")
+    # Most templates occur once: count rows first, and texts only where that can matter.
+    often = entries.groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.max("share").alias("most"))
+    often = often.where(F.col("n") >= F.when(F.col("most") > 0, min(min_docs, min_exact)).otherwise(min_docs))
     busy = stored(entries.join(often, "template", "left_semi"), "line-candidates")
-    recurring = (
-        busy.select("template", "doc_id", "text_key").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n"))
-    )
+    held = stored(busy.select("template", "text_key", "share").distinct(), "line-texts")
+    recurring = recurring_templates(held, min_docs, min_exact)
     dropped = (
-        busy.join(recurring.where(F.col("n") >= min_docs), "template", "left_semi")
+        busy.join(recurring, "template", "left_semi")
         .groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
         .agg(F.collect_set("at").alias("dropped"))
     )
