@@ -162,6 +162,14 @@ def test_leaks(spark):
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [4, 5, 7]
 
 
+def test_a_verbatim_passage_counts_whatever_follows(spark):
+    filler = "nothing to see here just other words that fill the text "
+    texts = {1: filler + ITEM.replace("12 more", "7 more"), 2: filler + ITEM.replace("12 cows", "40 cows").replace("5", "7")}
+    benchmark = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
+    rows = decontaminate.contaminated(documents(spark, [(i, t, "s") for i, t in texts.items()]), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.reworded) for r in rows] == [(1, 10, False)]
+
+
 def test_every_leaked_passage_is_found(spark):
     """Against a plain search for whole items among the words of the sample documents."""
     words = lambda t: " " + " ".join(re.findall(r"[^\W_]+", t.lower())) + " "

@@ -12,7 +12,9 @@ The texts with a match are then laid along the item word by word, with the value
 of their placeholders.  At least ``window + step - 1`` words must agree, or the whole
 item, and the slots must be consistent: every value in the item stands for one
 value in the document wherever it occurs, and the other way round.  "Tom has 3
-apples and eats 3" matches "Ann has 5 apples and eats 5", not "... eats 4".
+apples and eats 3" matches "Ann has 5 apples and eats 5", not "... eats 4".  Only
+the unbroken passage that agrees is judged so, and as many words that are equal
+with their values match whatever follows them.
 
 The benchmark's windows are broadcast if there are ``broadcast_windows`` of them
 or fewer; a larger benchmark is joined by shuffling on the hashes.
@@ -70,30 +72,43 @@ def benchmark_windows(items: DataFrame, window: int, run: int) -> DataFrame:
     )
 
 
-def aligned_runs(candidates: DataFrame, run: int) -> DataFrame:
+def aligned_runs(candidates: DataFrame, run: int, window: int) -> DataFrame:
     """Keeps candidates whose words agree along the item and whose slots are consistent.
 
     ``candidates`` holds the words of a document and of an item with their values, and
     the offset between them.  Adds ``matched`` (words that agree) and ``reworded``.
+    Slots are judged within each unbroken passage of ``window`` words or more.
     """
-    pairs = F.expr(
-        "filter(transform(item_words, (w, i) -> named_struct('a', w, 'b', get(doc_words, i + offset))), "
-        "p -> p.a = p.b OR (ascii(p.a) BETWEEN 1 AND 3 AND ascii(p.a) = ascii(p.b)))"
+    aligned = F.expr("transform(item_words, (w, i) -> named_struct('a', w, 'b', get(doc_words, i + offset)))")
+    # A letter for each word of the item: equal, a slot with another value, or different.
+    letters = F.expr(
+        "array_join(transform(aligned, p -> CASE WHEN p.a = p.b THEN 'e' "
+        "WHEN ascii(p.a) BETWEEN 1 AND 3 AND ascii(p.a) = ascii(p.b) THEN 's' ELSE '-' END), '')"
     )
-    paired = candidates.withColumn("pairs", pairs).withColumn(
-        "slots", F.expr("array_distinct(filter(pairs, p -> ascii(p.a) BETWEEN 1 AND 3))")
+    passages = F.expr(
+        "filter(transform(filter(sequence(1, length(letters)), "
+        "i -> substr(letters, i, 1) != '-' AND (i = 1 OR substr(letters, i - 1, 1) = '-')), "
+        "i -> named_struct('at', i, 'length', length(regexp_extract(substr(letters, i), '^[es]+', 0)))), "
+        f"r -> r.length >= least({window}, length(letters)))"
     )
-    one_to_one = (F.size(F.array_distinct("slots.a")) == F.size("slots")) & (
-        F.size(F.array_distinct("slots.b")) == F.size("slots")
+    slots = F.expr(
+        "transform(passages, r -> array_distinct(filter(slice(aligned, r.at, r.length), p -> ascii(p.a) BETWEEN 1 AND 3)))"
     )
-    enough = F.size("pairs") >= F.least(F.lit(run), F.size("item_words"))
-    return paired.where(one_to_one & enough).select(
+    consistent = F.expr(
+        "filter(slots, s -> size(array_distinct(s.a)) = size(s) AND size(array_distinct(s.b)) = size(s))"
+    )
+    matched = F.length(F.translate("letters", "-", ""))
+    needed = F.least(F.lit(run), F.length("letters"))
+    equal = F.expr(f"contains(letters, repeat('e', least({run}, length(letters))))")
+    judged = candidates.withColumn("aligned", aligned).withColumn("letters", letters).where(matched >= needed)
+    judged = judged.withColumn("passages", passages).withColumn("slots", slots).withColumn("consistent", consistent)
+    return judged.where(equal | (F.size("consistent") > 0)).select(
         "doc_id",
         "text_key",
         "item_id",
-        F.size("pairs").alias("matched"),
+        matched.alias("matched"),
         F.expr("greatest(offset, 0)").cast("long").alias("first_word"),
-        F.exists("slots", lambda p: p["a"] != p["b"]).alias("reworded"),
+        F.expr("exists(consistent, s -> exists(s, p -> p.a != p.b))").alias("reworded"),
     )
 
 
@@ -139,7 +154,7 @@ def contaminated(
         suspect_words, hits["doc_id"].eqNullSafe(F.col("__id")) & (hits["text_key"] == F.col("__key"))
     )
     best = F.max(F.struct("matched", -F.col("first_word"), ~F.col("reworded")))
-    found = aligned_runs(candidates, run).groupBy("doc_id", "text_key", "item_id").agg(best.alias("best"))
+    found = aligned_runs(candidates, run, window).groupBy("doc_id", "text_key", "item_id").agg(best.alias("best"))
     return found.select(
         "doc_id",
         "item_id",
