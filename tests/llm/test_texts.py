@@ -170,6 +170,15 @@ def test_a_verbatim_passage_counts_whatever_follows(spark):
     assert [(r.doc_id, r.item_id, r.reworded) for r in rows] == [(1, 10, False)]
 
 
+def test_short_items_match_word_for_word(spark):
+    texts = {1: "Quiz: what is the capital of FRANCE? Paris.", 2: "What is the capital of Spain?", 3: ITEM}
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, ""), (3, ITEM)], "item_id long, text string")
+    docs = documents(spark, [(i, t, "s") for i, t in texts.items()])
+    for most in (2_000_000, 0):  # broadcast and shuffled
+        rows = decontaminate.contaminated(docs, benchmark, broadcast_windows=most).collect()
+        assert {(r.doc_id, r.item_id, r.matched, r.first_word) for r in rows} == {(1, 1, 6, 1), (3, 3, 20, 0)}
+
+
 def test_every_leaked_passage_is_found(spark):
     """Against a plain search for whole items among the words of the sample documents."""
     words = lambda t: " " + " ".join(re.findall(r"[^\W_]+", t.lower())) + " "

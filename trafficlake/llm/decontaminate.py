@@ -19,9 +19,10 @@ with their values match whatever follows them.
 The benchmark's windows are broadcast if there are ``broadcast_windows`` of them
 or fewer; a larger benchmark is joined by shuffling on the hashes.
 
-Defined results: NULL and empty texts match nothing; items of fewer than
-``shortest`` words are too common as prose to tell a leak and match nothing;
-items that repeat or share text are all reported.  Extra columns are ignored.
+Items of fewer than ``shortest`` words say too little as templates: they are matched
+whole by their literal words, in any case and punctuation.
+
+Defined results: NULL and empty texts match nothing; items that repeat or share text are all reported.  Extra columns are ignored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,8 @@ UNITS = (
 )
 #: Marks that begin a placeholder: number, unit, name.  They occur in no word.
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
+#: What stands between words.
+BREAKS = r"[\x00\x04-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F]+"
 
 
 def template_words(text: Column, values: bool) -> Column:
@@ -49,7 +52,7 @@ def template_words(text: Column, values: bool) -> Column:
     out = F.regexp_replace(F.lower(out), r"[0-9]+(?:[.,][0-9]+)*", f" {NUMBER}{value} ")
     unit = f"({NUMBER}[0-9]*) +({UNITS})(?![\\p{{L}}0-9])"
     out = F.regexp_replace(out, unit, f"$1 {UNIT}$2" if values else f"$1 {UNIT}")
-    words = F.split(out, r"[\x00\x04-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F]+")
+    words = F.split(out, BREAKS)
     return F.filter(words, lambda w: w != "") if values else F.array_remove(words, "")
 
 
@@ -112,6 +115,24 @@ def aligned_runs(candidates: DataFrame, run: int, window: int) -> DataFrame:
     )
 
 
+def literal_leaks(named: DataFrame, items: DataFrame, broadcast_windows: int) -> DataFrame:
+    """Where the texts hold short ``items`` (item_id, text) word for word; the first place of each."""
+    words = F.array_remove(F.split(F.lower("text"), BREAKS), "")
+    keys = items.select("item_id", words.alias("words"))
+    keys = keys.select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("hash")).distinct()
+    keys = stored(keys, "short-items")
+    lengths = [r.length for r in keys.select("length").distinct().collect()]
+    if keys.count() <= broadcast_windows:
+        keys = F.broadcast(keys)
+    families = [F.expr(windows(n, 1)) for n in sorted(lengths)]
+    texts = named.select("doc_id", "text_key", words.alias("words"))
+    probes = texts.select("doc_id", "text_key", F.explode(F.concat(*families)).alias("w"))
+    probes = probes.select("doc_id", "text_key", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
+    return probes.join(keys, "hash").groupBy("doc_id", "text_key", "item_id").agg(
+        F.max("length").cast("long").alias("matched"), (F.min("at") - 1).cast("long").alias("first_word")
+    )
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -127,7 +148,8 @@ def contaminated(
     """
     run = window + step - 1
     texts = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
-    items = texts.withColumn("words", template_words(F.col("text"), False)).where(F.size("words") >= shortest)
+    items = texts.withColumn("words", template_words(F.col("text"), False))
+    short, items = items.where(F.size("words").between(1, shortest - 1)), items.where(F.size("words") >= shortest)
     keys = stored(benchmark_windows(items, window, run), "benchmark-windows")
     # One step for each length of window; whole items must be met wherever they begin.
     steps = {r.length: 1 if r.whole else step for r in keys.groupBy("length").agg(F.max("whole").alias("whole")).collect()}
@@ -155,7 +177,7 @@ def contaminated(
     )
     best = F.max(F.struct("matched", -F.col("first_word"), ~F.col("reworded")))
     found = aligned_runs(candidates, run, window).groupBy("doc_id", "text_key", "item_id").agg(best.alias("best"))
-    return found.select(
+    found = found.select(
         "doc_id",
         "item_id",
         F.col("best.matched").cast("long").alias("matched"),
@@ -163,6 +185,13 @@ def contaminated(
         (~F.col("best.col3")).alias("reworded"),
         "text_key",
     )
+    if short.isEmpty():
+        return found
+    literal = literal_leaks(named, short, broadcast_windows).withColumn("reworded", F.lit(False))
+    # An item_id that stands for a short and a long item is still one row.
+    longest = F.max(F.struct("matched", "first_word", "reworded")).alias("best")
+    both = found.unionByName(literal).groupBy("doc_id", "item_id", "text_key").agg(longest)
+    return both.select("doc_id", "item_id", "best.matched", "best.first_word", "best.reworded", "text_key")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
