@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests.llm.rows import documents, odd_documents
-from trafficlake.llm import chat_format, decontaminate, exact_dedup, html_text, license_scan, line_dedup
-from trafficlake.llm import simhash, source_mix, token_counts, toxicity
+from trafficlake.llm import chat_format, decontaminate, exact_dedup, html_text, jaccard_join, license_scan, line_dedup
+from trafficlake.llm import periodic_runs, simhash, source_mix, token_counts, toxicity
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -28,6 +28,8 @@ PER_DOCUMENT = {
     "mix": lambda s, d: source_mix.mix_sources(d),
     "tokens": lambda s, d: token_counts.count_tokens(d, tokenizer()),
     "simhash": lambda s, d: simhash.simhash_components(d),
+    "jaccard": lambda s, d: jaccard_join.similar_texts(d),
+    "runs": lambda s, d: periodic_runs.periodic_runs(d),
     "lines": lambda s, d: line_dedup.drop_recurring_lines(d),
     "licences": lambda s, d: license_scan.scan_licenses(d),
     "toxicity": lambda s, d: toxicity.score_toxicity(d, labels(s)),

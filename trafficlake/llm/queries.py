@@ -12,6 +12,7 @@ from trafficlake.llm.chat_format import rotate_perspectives
 from trafficlake.llm.decontaminate import contaminated
 from trafficlake.llm.exact_dedup import exact_duplicates
 from trafficlake.llm.html_text import extract_text
+from trafficlake.llm.jaccard_join import similar_texts
 from trafficlake.llm.license_scan import scan_licenses
 from trafficlake.llm.line_dedup import drop_recurring_lines
 from trafficlake.llm.simhash import simhash_components
@@ -73,3 +74,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """The expected toxicity grade of every document."""
     return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word shingles, joined into components."""
+    return similar_texts(table(spark, folder, "documents"), shingle=3, percent=90)
