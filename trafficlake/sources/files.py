@@ -52,6 +52,28 @@ def child_files(spark: SparkSession, path: str, suffix: str = ""):
     return sorted(n for n in names if n.endswith(suffix) and not n.startswith((".", "_")))
 
 
+def child_folders(spark: SparkSession, path: str) -> list:
+    """Names of the folders directly in ``path``, sorted."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def move_in(spark: SparkSession, new: str, path: str) -> None:
+    """Renames the folder ``new`` to ``path``; raises if there is something already."""
+    fs, source = _fs_path(spark, new)
+    _, target = _fs_path(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a draft folder that the caller has made itself in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small text file's whole content."""
     return spark.read.text(path, wholetext=True).first()[0]
@@ -84,5 +106,3 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
     if fs.exists(p) or not fs.rename(draft, p):
         raise FileExistsError(path)
-
-
