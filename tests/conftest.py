@@ -22,6 +22,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("trafficlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()

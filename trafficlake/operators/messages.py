@@ -6,13 +6,15 @@ by Spark's variant parser (see :mod:`trafficlake.functions.jsonfields`), so
 it stays inside the JVM and works the same on tables and streams.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlake.functions import jsonfields as J
 from trafficlake.functions.time import instant_epoch_micros
-from trafficlake.schema import READING_COLUMNS
-
+from trafficlake.schema import DOUBLE_FIELDS, INT_FIELDS, READING_COLUMNS, TEXT_FIELDS
 
 
 def parsed_messages(messages: DataFrame, value: str = "msg_value") -> DataFrame:
@@ -157,3 +159,32 @@ def topic_redelivery_rate(messages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("copy").alias("n_redelivered"))
         .withColumn("redelivered_share", F.col("n_redelivered") / F.col("n_messages"))
     )
+
+
+def message_schema_drift(messages: DataFrame) -> DataFrame:
+    """Every field and kind of value in the messages, with its first and last day and whether a reading has it.
+
+    Only a message's own fields count, not those of objects in it.
+    """
+    obj = J.parse_single_value(J.utf8_text("msg_value"))
+    own = F.get(F.filter(F.array(obj), J.is_object), F.lit(0))
+    fields = messages.select(
+        F.date_from_unix_date(F.floor(F.unix_micros("broker_ts") / 86_400_000_000).cast("int")).alias("day"),
+        F.explode(F.try_variant_get(own, "$", "map<string,variant>")).alias("field_name", "value"),
+    )
+    kind = J.kind("value")
+    whole = kind.isin(*J.INTEGER_KINDS) & F.try_variant_get("value", "$", "int").isNotNull()
+    value_kind = (
+        F.when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.isNull() | (kind == "VOID"), "null")
+        .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+        .when(whole, "integer")
+        .otherwise("number")
+    )
+    expected = {"string": TEXT_FIELDS, "integer": INT_FIELDS + DOUBLE_FIELDS, "number": DOUBLE_FIELDS, "null": READING_COLUMNS}
+    known = reduce(or_, [(F.col("value_kind") == k) & F.col("field_name").isin(names) for k, names in expected.items()])
+    found = fields.groupBy("field_name", value_kind.alias("value_kind")).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_messages")
+    )
+    return found.withColumn("is_expected", known)

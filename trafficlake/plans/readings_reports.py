@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlake.operators import approx, enrich, kpis, models, profiles, quality, sequences
+from trafficlake.operators import approx, enrich, kpis, models, patterns, profiles, quality, sequences
 from trafficlake.sources.tables import read_readings
 
 # Root of the legacy raw-zone folder layout used for partition paths.
@@ -179,3 +179,15 @@ def sensor_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_uptime_daily(spark: SparkSession, root: str) -> DataFrame:
     return profiles.sensor_uptime_daily(read_readings(spark, root))
+
+
+def road_speed_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.road_speed_shifts(read_readings(spark, root))
+
+
+def zone_rush_hours(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.zone_rush_hours(read_readings(spark, root))
+
+
+def simultaneous_zone_jams(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.simultaneous_zone_jams(read_readings(spark, root))
