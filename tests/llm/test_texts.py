@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -278,3 +279,22 @@ def test_rounding_keeps_expectations():
     sizes, parts = np.arange(50, 0, -1), np.tile([0.2, 0.5, 0.9], 17)[:50]
     total = sum(source_mix.settle(seed, sizes, sizes / 100, parts) for seed in range(4000)) / 4000
     assert np.abs(total - parts).max() < 0.04
+
+
+def test_quotes_in_tags():
+    """A quote opens a value only after '='; an apostrophe elsewhere doesn't swallow the article."""
+    body = "".join(f"<p>Paragraph {i}, with commas, and enough words to count as text.</p>" for i in range(5))
+    expected = [f"Paragraph {i}, with commas, and enough words to count as text." for i in range(5)]
+    for opening in (
+        "<article title='it's fine'>", "<article data-x=don't>", '<article title = "a > b">', "<article title='a > \"b'>", "<article it's>",
+    ):
+        page = f"<html><body>{opening}{body}</article></body></html>"
+        assert html_text.main_text(page).split("\n") == expected, opening
+
+
+def test_unclosed_quotes_take_linear_time():
+    article = "<article>" + "<p>Some words, and some more words, in a paragraph.</p>" * 3 + "</article>"
+    for piece in ('<a title="x>', "<a title='x> ", '<a ="', "<a ", "<a x=\"'", "<!-- x "):
+        start = time.perf_counter()
+        html_text.main_text(article + piece * (1_000_000 // len(piece)))
+        assert time.perf_counter() - start < 20, piece

@@ -27,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S,
-)
+COMMENT, OTHER = r"<!--.*?(?:-->|\Z)", r"<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
+#: A quote opens a value only right after '='; elsewhere it is part of a name or of a plain value.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+TOKEN = re.compile(rf"{COMMENT}|{OTHER}|<(/?)([a-zA-Z][^\s/>]*+)(?:({ATTRIBUTES})>|([^>]*+)>)", re.S)
+#: The same for the rest of a page in which quotes stay open: each tag ends at its first '>'.
+PLAIN_TOKEN = re.compile(rf"{COMMENT}|{OTHER}|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(>)", re.S)
 NAMED = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 
@@ -117,21 +118,24 @@ def parse(page: str) -> Element:
             at_node = at_node.parent
         return to
 
-    lowered = None
+    lowered, token, last = None, TOKEN, page.rfind(">") + 1
     while True:
-        m = TOKEN.search(page, at)
-        text = page[at : m.start() if m else len(page)]
+        m = token.search(page, at, last)  # no tag begins after the last '>'
+        comment = -1 if m else page.find("<!--", at)
+        text = page[at : m.start() if m else comment if comment >= 0 else len(page)]
         if text and not skipped:
             node.children.append(text)
-        if not m:
+        if not m or m.end() == last and m[0].startswith("<!--") and not m[0].endswith("-->"):
             return root
         at = m.end()
         if not m[2]:
             continue
-        tag, ending = m[2].lower(), bool(m[1])
+        if m[3] is None:
+            token = PLAIN_TOKEN
+        tag, ending, attributes = m[2].lower(), bool(m[1]), m[4] if m[3] is None else m[3]
         if skipped:  # until the element that is left out ends
             if tag == skipped and tag not in VOID:
-                depth += -1 if ending else not m[3].endswith("/")
+                depth += -1 if ending else not attributes.endswith("/")
                 skipped = skipped if depth else ""
             elif ending and tag in ("body", "html", "article", "main") and skipped != tag:
                 skipped = ""
@@ -164,14 +168,14 @@ def parse(page: str) -> Element:
                 end = found.start() if found else len(page)
             at = page.find(">", end) + 1 or len(page)
             node.children.append(Element("cut", node))
-        elif is_around(tag, m[3], articles > 0):
+        elif is_around(tag, attributes, articles > 0):
             node.children.append(Element("cut", node))
-            if tag not in VOID and not m[3].endswith("/"):
+            if tag not in VOID and not attributes.endswith("/"):
                 skipped, depth = tag, 1
         elif tag in VOID:
             node.children.append(Element(tag, node))
         else:
-            node.children.append(child := Element(tag, node, is_hinted(tag, m[3])))
+            node.children.append(child := Element(tag, node, is_hinted(tag, attributes)))
             node = child
             articles += tag in ("article", "main")
 
