@@ -298,3 +298,18 @@ def test_unclosed_quotes_take_linear_time():
         start = time.perf_counter()
         html_text.main_text(article + piece * (1_000_000 // len(piece)))
         assert time.perf_counter() - start < 20, piece
+
+
+def test_verbatim_items_of_any_length(spark):
+    """Items that stand word for word in a text are found whatever stands before and after them."""
+    item = "How many moons does Jupiter have when Anna and Ben count only those over 3000 km wide at night there"
+    words = item.split()
+    items = [(n, " ".join(words[:n])) for n in range(3, len(words) + 1)]
+    around = [("as it says here ", " and so on"), ("We ask. ", ". Next"), ("x, ", "\n"), ("", "")]
+    texts = [(a + t + b, n) for n, t in items for a, b in around]
+    texts += [(a + t.upper() + b, n) for n, t in items if n < 12 for a, b in around]
+    clean = "many moons of other planets have been seen when people count them at night "
+    docs = documents(spark, [(i, f"{clean}{t} {clean}", "s") for i, (t, _) in enumerate(texts)] + [(-1, clean * 3, "s")])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()}
+    assert {(i, n) for i, (_, n) in enumerate(texts)} <= found and all(doc_id >= 0 for doc_id, _ in found)

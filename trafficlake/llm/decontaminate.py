@@ -19,8 +19,9 @@ with their values match whatever follows them.
 The benchmark's windows are broadcast if there are ``broadcast_windows`` of them
 or fewer; a larger benchmark is joined by shuffling on the hashes.
 
-Items of fewer than ``shortest`` words say too little as templates: they are matched
-whole by their literal words, in any case and punctuation.
+Items of up to ``window + step`` words are also matched whole by their literal words, in any case and
+punctuation: whether a capitalised first word counts as a name depends on what stands before it.  Items of
+fewer than ``shortest`` words say too little as templates and are matched only so.
 
 Defined results: NULL and empty texts match nothing; items that repeat or share text are all reported.  Extra columns are ignored.
 """
@@ -149,7 +150,7 @@ def contaminated(
     run = window + step - 1
     texts = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
     items = texts.withColumn("words", template_words(F.col("text"), False))
-    short, items = items.where(F.size("words").between(1, shortest - 1)), items.where(F.size("words") >= shortest)
+    short, items = items.where(F.size("words").between(1, run + 1)), items.where(F.size("words") >= shortest)
     keys = stored(benchmark_windows(items, window, run), "benchmark-windows")
     # One step for each length of window; whole items must be met wherever they begin.
     steps = {r.length: 1 if r.whole else step for r in keys.groupBy("length").agg(F.max("whole").alias("whole")).collect()}
@@ -188,7 +189,7 @@ def contaminated(
     if short.isEmpty():
         return found
     literal = literal_leaks(named, short, broadcast_windows).withColumn("reworded", F.lit(False))
-    # An item_id that stands for a short and a long item is still one row.
+    # An item found in both ways is still one row.
     longest = F.max(F.struct("matched", "first_word", "reworded")).alias("best")
     both = found.unionByName(literal).groupBy("doc_id", "item_id", "text_key").agg(longest)
     return both.select("doc_id", "item_id", "best.matched", "best.first_word", "best.reworded", "text_key")
