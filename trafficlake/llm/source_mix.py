@@ -13,12 +13,16 @@ leaves of about ``LEAF`` documents, each leaf is settled in one task and leaves
 at most one fraction over, and those residuals meet in the next level until one
 per source is left.  A source with a third of all rows is simply many leaves.
 Documents meet in order of size, so what one loses the other gains in words.
+A leaf whose documents are few and of very uneven length can still miss its share
+of words; a few of them are then rounded the other way (:func:`near_share`).
 
 Defined results: a NULL text has no words; the NULL source is a source of its
 own and comes last; documents without words take none.  The draws are seeded
-by the leaf, so a rerun takes the same documents.
+by source, level and leaf, so a rerun takes the same documents.  Extra columns are ignored.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -94,16 +98,41 @@ def settle(leaf: int, sizes: np.ndarray, places: np.ndarray, parts: np.ndarray)
     return np.array(out)
 
 
-def settle_leaves(batches):
-    """Settles each run of rows with one (source, leaf); rows come sorted by both."""
+def near_share(sizes: np.ndarray, places: np.ndarray, parts: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """``settled`` with documents rounded the other way until their words come near those of ``parts``.
+
+    From the largest document on, each one that doesn't overshoot is turned, then the one that comes nearest.
+    """
+    order = np.lexsort((places, -sizes))  # sums, too, must not depend on the order of the rows
+    out, words = settled[order], sizes[order]
+    over = float((words * (out - parts[order])).sum())
+    for i, size in enumerate(words.tolist()):
+        if out[i] == (over > 0) and size <= abs(over):
+            out[i], over = 1 - out[i], over - size * np.sign(over)
+    left = np.where(out == (over > 0), np.abs(abs(over) - words), np.inf)
+    nearest = int(np.argmin(left))
+    if left[nearest] < abs(over):
+        out[nearest] = 1 - out[nearest]
+    turned = np.empty_like(out)
+    turned[order] = out
+    return turned
+
+
+def settle_leaves(batches, level: int, last: bool):
+    """Settles each run of rows with one (source, leaf); rows come sorted by both.
+
+    On the last level each source is one leaf, and the fraction that it leaves over is drawn by itself.
+    """
     held = []
 
     def done(table):
         columns = {n: table.column(n) for n in table.column_names}
-        sizes, places, parts = (columns[n].to_numpy() for n in ("size", "place", "part"))
+        sizes, places, shares = (columns[n].to_numpy() for n in ("size", "place", "part"))
         name = columns["source"][0].as_py()
-        seed = hash_text(name) ^ (columns["leaf"][0].as_py() * 0x9E3779B97F4A7C15)
-        parts = settle(seed, sizes, places, parts)
+        parts = settle(hash_text(f"{level} {columns['leaf'][0].as_py()} {name}"), sizes, places, shares)
+        if last:
+            parts = np.where((parts > 0) & (parts < 1), parts > places, parts).astype(float)
+        parts = near_share(sizes, places, shares, parts)
         columns["copies"] = pa.array(columns["copies"].to_numpy() + (parts == 1.0))
         columns["part"] = pa.array(np.where(parts == 1.0, 0.0, parts))
         return pa.table(columns).combine_chunks().to_batches()
@@ -124,10 +153,10 @@ def settle_leaves(batches):
         yield from done(pa.Table.from_batches(held).combine_chunks())
 
 
-def hash_text(text) -> int:
+def hash_text(text: str) -> int:
     """A number that depends on the text alone, the same in every process."""
     value = 1469598103934665603
-    for byte in (b"\0" if text is None else b"\1" + text.encode()):
+    for byte in text.encode():
         value = (value ^ byte) * 1099511628211 % 2**64
     return value
 
@@ -151,21 +180,20 @@ def mix_sources(docs: DataFrame, weights=(1, 2, 3), max_copies: float = 3.0) ->
     )
     whole, open_rows, level = [], dealt, 1
     while True:
+        last = most <= LEAF**level
         settled = (
             open_rows.where("part > 0")
             .repartition("source", "leaf")
             .sortWithinPartitions("source", "leaf")
-            .mapInArrow(settle_leaves, FRACTIONS)
+            .mapInArrow(partial(settle_leaves, level=level, last=last), FRACTIONS)
         )
         whole.append(open_rows.where("part <= 0"))
         open_rows = stored(settled, f"mix-level-{level}")
-        if most <= LEAF**level:
+        if last:
             break
         level += 1
         open_rows = open_rows.withColumn("leaf", F.floor(F.col("leaf") / LEAF).cast("long"))
-    # One fraction per source is left; it alone is drawn by itself.
-    last = F.when(F.col("part") > F.col("place"), 1).otherwise(0)
-    whole.append(open_rows.withColumn("copies", F.col("copies") + last))
+    whole.append(open_rows)
     rows = whole[0]
     for more in whole[1:]:
         rows = rows.unionByName(more)
@@ -176,6 +204,7 @@ def mix_sources(docs: DataFrame, weights=(1, 2, 3), max_copies: float = 3.0) ->
 def take_mix(docs: DataFrame, weights=(1, 2, 3), max_copies: float = 3.0) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, numbered by ``copy`` from 1.
 
+    ``copy`` takes the place of an input column of that name.
     Rows that repeat one doc_id and text all get the copies of the one that is taken most.
     """
     plan = mix_sources(docs, weights, max_copies).where("copies > 0")
