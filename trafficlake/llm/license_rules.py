@@ -139,7 +139,7 @@ mulan-2 | 2 | mulan permissive software license | mulan permissive software lice
 blueoak-1 | 2 | blue oak model license | blue oak model license(?: 1 0 0)?
 hippocratic | 2 | hippocratic license | hippocratic license(?: version)?(?: [23] [01])?
 polyform-nc | 2 | polyform noncommercial license | polyform noncommercial license(?: 1 0 0)?
-polyform | 3 | polyform | polyform [a-z]+(?: [a-z]+)? license
+polyform | 3 | polyform | polyform [a-z]{1,30}(?: [a-z]{1,30})? license
 commons-clause | 1 | commons clause license | commons clause license condition
 llama-2 | 2 | llama 2 community license | llama 2 community license(?: agreement)?
 llama-3 | 2 | llama 3 | llama 3(?: [123])? community license(?: agreement)?

@@ -7,8 +7,9 @@ detections are then resolved in text order: one that lies within a detection
 kept before it goes, unless it has a better (smaller) priority.
 
 Everything is a column expression on the document's own row, so documents are
-neither shuffled nor joined, and a very common licence line costs no more than
-its length.
+neither shuffled nor joined.  Rules run over blocks of ``BLOCK`` characters, each
+with ``REACH`` characters of its neighbours, so lists of detections stay short and
+a text full of licence lines takes time in proportion to its length.
 
 Defined results: a NULL text is an empty text; without a match first_word and
 last_word are NULL and the labels are empty strings; a phrase that occurs many
@@ -31,6 +32,9 @@ STEMS = [
 #: How far a detection of each priority is to be trusted.
 TRUST = [1.0, 0.8, 0.5]
 
+#: Characters that the rules see at once, and more than any match and what it looks behind for can span.
+BLOCK, REACH = 8192, 256
+
 _DETECTIONS = "array<struct<start:int,stop:int,priority:int,label:string>>"
 
 
@@ -38,32 +42,50 @@ def spaces(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def text_blocks() -> Column:
+    """The column ``words`` in blocks: where each begins, its text with that around it, and where this begins."""
+    around = f"concat(coalesce(right(get(pieces, k - 1), {REACH}), ''), piece, coalesce(left(get(pieces, k + 1), {REACH}), ''))"
+    return F.expr(
+        f"transform(pieces, (piece, k) -> named_struct('first', k * {BLOCK}, 'text', {around}, "
+        f"'at', IF(k = 0, 0, k * {BLOCK} - {REACH})))"
+    )
+
+
 def find_rules() -> Column:
-    """Detections in the column ``words``, sorted by start, longer ones first."""
+    """Detections that begin in each of ``blocks``, sorted by start, longer ones first."""
     hit = (
-        "aggregate(zip_with(split(words, patterns[i]), regexp_extract_all(words, patterns[i], 0), "
+        "aggregate(zip_with(split(b.text, patterns[i]), regexp_extract_all(b.text, patterns[i], 0), "
         "(gap, hit) -> named_struct('gap', gap, 'hit', hit)), "
-        f"named_struct('at', 0, 'found', CAST(array() AS {_DETECTIONS})), "
+        f"named_struct('at', b.at, 'found', CAST(array() AS {_DETECTIONS})), "
         "(s, x) -> named_struct('at', s.at + char_length(x.gap) + coalesce(char_length(x.hit), 0), "
         "'found', IF(x.hit IS NULL, s.found, array_append(s.found, named_struct("
         "'start', s.at + char_length(x.gap), 'stop', s.at + char_length(x.gap) + char_length(x.hit), "
         "'priority', priorities[i], 'label', labels[i])))), s -> s.found)"
     )
-    due = "filter(sequence(0, size(keywords) - 1), i -> contains(words, keywords[i]))"
+    due = "filter(sequence(0, size(keywords) - 1), i -> contains(b.text, keywords[i]))"
+    own = f"d -> d.start >= b.first AND d.start < b.first + {BLOCK}"
     in_order = (
         "(a, b) -> CASE WHEN a.start != b.start THEN a.start - b.start WHEN a.stop != b.stop THEN b.stop - a.stop "
         "ELSE a.priority - b.priority END"
     )
-    return F.expr(f"array_sort(flatten(transform({due}, i -> {hit})), {in_order})")
+    return F.expr(f"transform(blocks, b -> array_sort(filter(flatten(transform({due}, i -> {hit})), {own}), {in_order}))")
 
 
 def resolve(found: str) -> Column:
-    """Drops detections that lie within one kept before them, unless their priority is better."""
+    """Drops detections that lie within one kept before them, unless their priority is better.
+
+    ``found`` holds a list for each block; what was kept last carries over to the next.
+    """
     inside = "d.stop <= s.stop AND d.priority >= s.priority"
-    return F.expr(
-        f"aggregate({found}, named_struct('stop', -1, 'priority', 9, 'kept', CAST(array() AS {_DETECTIONS})), "
+    block = (
+        f"aggregate(ds, named_struct('stop', t.stop, 'priority', t.priority, 'kept', CAST(array() AS {_DETECTIONS})), "
         f"(s, d) -> IF({inside}, s, named_struct('stop', greatest(s.stop, d.stop), "
-        "'priority', IF(d.stop >= s.stop, d.priority, s.priority), 'kept', array_append(s.kept, d))), s -> s.kept)"
+        "'priority', IF(d.stop >= s.stop, d.priority, s.priority), 'kept', array_append(s.kept, d))), "
+        "s -> named_struct('stop', s.stop, 'priority', s.priority, 'kept', array_append(t.kept, s.kept)))"
+    )
+    return F.expr(
+        f"aggregate({found}, named_struct('stop', -1, 'priority', 9, 'kept', CAST(array() AS array<{_DETECTIONS}>)), "
+        f"(t, ds) -> {block}, t -> flatten(t.kept))"
     )
 
 
@@ -101,6 +123,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     tables = [F.lit(list(values)).alias(name) for name, values in columns]
     tables[3] = F.lit([f"(?<= )(?:{r[3]})(?= )" for r in rules]).alias("patterns")
     based = words.select("doc_id", "n_words", "words", F.array_compact(F.array(*places)).alias("base"), *tables)
+    pieces = F.regexp_extract_all("words", F.lit(f"(?s).{{1,{BLOCK}}}"), 0)
+    based = based.withColumn("pieces", pieces).withColumn("blocks", text_blocks())
     found = based.select("doc_id", "n_words", "base", F.when(F.col("words").isNotNull(), find_rules()).alias("found"))
     kept = found.withColumn("detections", F.when(F.size("found") > 0, resolve("found")))
 
