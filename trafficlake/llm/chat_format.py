@@ -6,17 +6,21 @@ all other speakers appear as users under their own names, and their turns are
 masked.  System turns are instructions: they stay system turns in every
 rendering, and the system is no participant.
 
-A very long dialogue is rendered in segments of ``segment`` turn numbers, each a
-row of its own, so no task ever gathers an unbounded conversation.
+A very long dialogue is rendered in segments of ``segment`` turns, each a row of
+its own, so no task ever gathers an unbounded conversation.  A system turn that
+opens the dialogue stands at the head of each later segment too.  A segment is
+rendered for those who speak in it.
 
 Defined results: turns go by their number, NULL first, then by speaker and text;
 rows that repeat exactly are one turn; a NULL speaker is called "unknown" and a
-NULL text is an empty turn.  A dialogue of system turns alone has no rendering.
+NULL text is an empty turn; rows without a conv_id are one dialogue.  A dialogue of
+system turns alone has no rendering.  Extra columns are ignored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlake.operators.numbering import number_within_groups
 
 def rotate_perspectives(conversations: DataFrame, segment: int = 256) -> DataFrame:
     """Renderings of ``conversations`` (conv_id, turn, role, text).
@@ -27,16 +31,24 @@ def rotate_perspectives(conversations: DataFrame, segment: int = 256) -> DataFra
     """
     turns = conversations.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / segment), F.lit(0)).cast("long").alias("segment"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     ).distinct()
-    segments = turns.groupBy("conv_id", "segment").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
+    turns = number_within_groups(turns, ["conv_id"], ["turn", "speaker", "text"])
+    turn = F.struct("turn", "speaker", "text")
+    segments = turns.groupBy("conv_id", F.floor((F.col("n") - 1) / segment).alias("segment")).agg(
+        F.array_sort(F.collect_list(turn)).alias("turns")
+    )
+    openings = turns.where("n = 1 AND speaker = 'system'").select(F.col("conv_id").alias("of"), F.array(turn).alias("opening"))
+    continued = (F.col("segment") > 0) & F.col("conv_id").eqNullSafe(F.col("of"))
+    speakers = F.array_remove(F.array_distinct(F.col("turns.speaker")), "system")
+    views = segments.join(openings, continued, "left").select(
+        "conv_id",
+        "segment",
+        F.explode(speakers).alias("me"),
+        F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat("opening", "turns")).alias("turns"),
     )
-    speakers = turns.where("speaker != 'system'").select(F.col("conv_id").alias("of"), F.col("speaker").alias("me")).distinct()
-    views = segments.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
     head = (
         "CASE WHEN t.speaker = 'system' THEN '<|im_start|>system\\n' "
         "WHEN t.speaker = me THEN '<|im_start|>assistant\\n' "
