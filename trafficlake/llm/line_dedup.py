@@ -99,9 +99,11 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_exact: int = 3
     # Most templates occur once: count rows first, and texts only where that can matter.
     often = entries.groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.max("share").alias("most"))
     often = often.where(F.col("n") >= F.when(F.col("most") > 0, min(min_docs, min_exact)).otherwise(min_docs))
+    # A table of its own, here and below, so that the join can split a very common line.
+    often = stored(often.select("template"), "line-often")
     busy = stored(entries.join(often, "template", "left_semi"), "line-candidates")
     held = stored(busy.select("template", "text_key", "share").distinct(), "line-texts")
-    recurring = recurring_templates(held, min_docs, min_exact)
+    recurring = stored(recurring_templates(held, min_docs, min_exact), "line-recurring")
     dropped = (
         busy.join(recurring, "template", "left_semi")
         .groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))

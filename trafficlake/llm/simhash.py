@@ -21,7 +21,7 @@ several tasks, each of which compares two blocks.
 
 Defined results: a NULL text is an empty text; texts without words have the
 fingerprint zero and are linked like any other.  component_id is the smallest
-non-NULL doc_id of the component, NULL if there is none.
+non-NULL doc_id of the component, NULL if there is none.  Extra columns are ignored.
 """
 
 import math
@@ -250,7 +250,9 @@ def simhash_components(docs: DataFrame, shingle: int = 4, max_bits: int = 4) ->
     members = nodes.join(roots, nodes["fp"] == roots["node"], "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root")
     )
-    names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    members = stored(members, "simhash-members")
+    # A table of its own, so that the join can split a component with very many members.
+    names = stored(members.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash-names")
     named = stored(members.join(names, "root").select("fp", "component_id"), "simhash-components")
     return marks.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_key"
@@ -258,6 +260,9 @@ def simhash_components(docs: DataFrame, shingle: int = 4, max_bits: int = 4) ->
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with the smallest doc_id of each component, with all their columns."""
+    """``docs`` with the smallest doc_id of each component, with all their columns.
+
+    Rows that repeat this doc_id stay, and so do all rows of a component without any doc_id.
+    """
     found = simhash_components(docs, shingle, max_bits)
     return without(docs, found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
