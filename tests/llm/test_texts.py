@@ -67,6 +67,22 @@ def test_rules_are_reachable_and_resolved(spark):
     assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == {i: x for i, (_, x) in texts.items()}
 
 
+def test_licences_in_a_long_text(spark, monkeypatch):
+    """Blocks give what one pass gives, and a text full of licences is read in linear time."""
+    r = random.Random(5)
+    names = ["under the MIT license", "GNU Lesser General Public License, version 2.1", "é words", "BSD 3-Clause License", "gpl"]
+    texts = [" ".join(r.choices(names, k=k)) for k in (1, 30, 60, 90, 400)]
+    docs = documents(spark, [(i, t, "s") for i, t in enumerate(texts)])
+    monkeypatch.setattr(license_scan, "BLOCK", 1 << 20)
+    whole = sorted(license_scan.scan_licenses(docs).collect())
+    monkeypatch.setattr(license_scan, "BLOCK", 300)
+    assert sorted(license_scan.scan_licenses(docs).collect()) == whole and len(whole[4].detections) > 200
+    monkeypatch.undo()
+    full = spark.range(1).selectExpr("id AS doc_id", "repeat('Under the MIT License. ', 100000) AS text")
+    row = license_scan.scan_licenses(full).selectExpr("n_base", "size(detections) AS n", "labels").first()
+    assert tuple(row) == (100000, 100000, "mit")
+
+
 PAGE = """<html><head><title>T</title><script>if (a<b) document.write("<p>no</p>")</script></head><body>
 <header class="site-header"><a href="/">Home</a></header><div id="nav-menu"><ul><li><a>One</a><li><a>Two</a></ul></div>
 <div class="cookie-notice">We use cookies, many of them, all the time.</div>
@@ -232,6 +248,17 @@ def test_long_dialogue_comes_in_segments(spark):
     assert len(rows) == 20 and all(r.n_turns == 100 and r.n_learned == 50 for r in rows)
 
 
+def test_segments_hold_turns_not_turn_numbers(spark):
+    """A dialogue without numbers is cut all the same, and its opening instructions head every segment."""
+    # Turns made up for the test.
+    table = spark.range(250).selectExpr(
+        "CAST(NULL AS LONG) AS conv_id", "IF(id = 0, NULL, 5L) AS turn", "IF(id = 0, 'system', 'Ann') AS role", "string(id) AS text"
+    )
+    rows = sorted(chat_format.rotate_perspectives(table, segment=100).collect(), key=lambda r: r.segment)
+    assert [(r.segment, r.n_turns, r.n_learned) for r in rows] == [(0, 100, 99), (1, 101, 100), (2, 51, 50)]
+    assert all(r.rendered.startswith("<|im_start|>system\n0<|im_end|>") for r in rows)
+
+
 def brute_targets(sizes, weights=(1, 2, 3), most=3.0):
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
@@ -272,6 +299,15 @@ def test_mix_meets_its_targets(spark, monkeypatch, leaf):
     assert words == sum(taken.values())
 
 
+def test_small_sources_of_uneven_texts_meet_their_targets(spark):
+    r = random.Random(3)
+    rows = [(i, "w " * int(r.lognormvariate(4, 1.5) + 1), f"s{i % 20:02}") for i in range(1000)]
+    taken = {}
+    for row in source_mix.mix_sources(documents(spark, rows)).collect():
+        taken.setdefault(row.source, [row.target, 0])[1] += row.taken
+    assert len(taken) == 20 and all(n == pytest.approx(target, rel=0.02) for target, n in taken.values())
+
+
 def test_rounding_keeps_expectations():
     """Over many draws a document is taken as often as its fraction says."""
     import numpy as np
