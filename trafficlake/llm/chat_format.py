@@ -20,6 +20,7 @@ system turns alone has no rendering.  Extra columns are ignored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlake.llm.common import stored
 from trafficlake.operators.numbering import number_within_groups
 
 def rotate_perspectives(conversations: DataFrame, segment: int = 256) -> DataFrame:
@@ -31,19 +32,27 @@ def rotate_perspectives(conversations: DataFrame, segment: int = 256) -> DataFra
     """
     turns = conversations.select(
         "conv_id",
-        "turn",
-        F.coalesce("role", F.lit("unknown")).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    turns = number_within_groups(turns, ["conv_id"], ["turn", "speaker", "text"])
+        F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).alias("t"),
+    )
+    # Only dialogues of more rows than a segment holds need their turns numbered.
+    rows = conversations.groupBy(F.col("conv_id").alias("of")).agg(F.count(F.lit(1)).alias("rows"))
+    long = stored(rows.where(F.col("rows") > segment).select("of"), "chat-long")
+    in_long = F.col("conv_id").eqNullSafe(F.col("of"))
+    short = turns.join(long, in_long, "left_anti").groupBy("conv_id", F.lit(0).cast("long").alias("segment"))
+    numbered = number_within_groups(
+        turns.join(long, in_long, "left_semi").distinct().select("conv_id", "t.*"), ["conv_id"], ["turn", "speaker", "text"]
+    )
     turn = F.struct("turn", "speaker", "text")
-    segments = turns.groupBy("conv_id", F.floor((F.col("n") - 1) / segment).alias("segment")).agg(
-        F.array_sort(F.collect_list(turn)).alias("turns")
+    cut = numbered.groupBy("conv_id", F.floor((F.col("n") - 1) / segment).alias("segment"))
+    openings = numbered.where("n = 1 AND speaker = 'system'").select(F.col("conv_id").alias("of"), F.array(turn).alias("opening"))
+    segments = (
+        cut.agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+        .join(openings, (F.col("segment") > 0) & in_long, "left")
+        .drop("of")
+        .unionByName(short.agg(F.array_sort(F.collect_set("t")).alias("turns")), allowMissingColumns=True)
     )
-    openings = turns.where("n = 1 AND speaker = 'system'").select(F.col("conv_id").alias("of"), F.array(turn).alias("opening"))
-    continued = (F.col("segment") > 0) & F.col("conv_id").eqNullSafe(F.col("of"))
     speakers = F.array_remove(F.array_distinct(F.col("turns.speaker")), "system")
-    views = segments.join(openings, continued, "left").select(
+    views = segments.select(
         "conv_id",
         "segment",
         F.explode(speakers).alias("me"),
