@@ -95,8 +95,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_exact: int = 3
     """One row per row of ``docs`` (doc_id, text): doc_id, text without recurring lines, n_lines, n_dropped."""
     texts = docs.select("doc_id", text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     entries = texts.mapInArrow(parse_lines, "doc_id long, text_key long, at int, template long, share float")
-    entries = stored(entries, "line-templates")
-    # Most templates occur once: count rows first, and texts only where that can matter.
+    # Most templates occur once: count rows first, and texts only where that can matter.  The entries take
+    # as much room as the texts, so lines are parsed again for the second use instead of being stored.
     often = entries.groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.max("share").alias("most"))
     often = often.where(F.col("n") >= F.when(F.col("most") > 0, min(min_docs, min_exact)).otherwise(min_docs))
     # A table of its own, here and below, so that the join can split a very common line.
