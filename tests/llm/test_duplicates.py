@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents
 from trafficlake.llm import exact_dedup, simhash
@@ -49,10 +50,40 @@ def test_exact_duplicates(spark, capacity):
 
 def test_directory_splits_full_buckets(spark):
     keys = spark.range(2000).selectExpr("xxhash64(id) AS key")
-    buckets = exact_dedup.build_directory(keys, 100)
-    held = keys.withColumn("cell", exact_dedup.cell()).join(buckets, "cell").groupBy("bucket").count().collect()
+    directory = exact_dedup.build_directory(keys, 100)
+    held = keys.withColumn("cell", exact_dedup.cell()).join(directory, "cell").groupBy("bucket", "depth").count().collect()
     assert sum(r["count"] for r in held) == 2000 and max(r["count"] for r in held) <= 100
-    assert len({r.bucket.depth for r in held}) > 1
+    assert len({r.depth for r in held}) > 1 and directory.count() == 2**exact_dedup.MAX_DEPTH
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_later_batch_is_checked_against_the_stored_index(spark, tmp_path, monkeypatch, colliding):
+    if colliding:  # texts of one length share a key and are told apart along its chain
+        monkeypatch.setattr(exact_dedup, "hash_key", lambda text: F.xxhash64(F.length(text)))
+    texts = made_up_texts()
+    index = str(tmp_path / "index")
+    first = documents(spark, [(i, t, "s") for i, t in enumerate(texts[:200])])
+    found = exact_dedup.exact_duplicates(first, 16, index).collect()
+    last = {lower(t): i for i, t in enumerate(texts[:200])}
+    assert {r.doc_id: r.keep_id for r in found} == {i: last[lower(t)] for i, t in enumerate(texts[:200])}
+    later = [*texts[150:], None, texts[0].upper(), "a text that no batch held before"]
+    rows = exact_dedup.known_texts(documents(spark, [(1000 + i, t, "s") for i, t in enumerate(later)]), index).collect()
+    assert {r.doc_id: r.known_id for r in rows} == {1000 + i: last.get(lower(t)) for i, t in enumerate(later)}
+    assert len(rows) == len(later) and all(r.known == (r.known_id is not None) for r in rows)
+
+
+def test_lookup_reads_only_the_buckets_it_needs(spark, tmp_path):
+    index = str(tmp_path / "index")
+    docs = documents(spark, [(i, f"text {i}", "s") for i in range(500)])
+    exact_dedup.exact_duplicates(docs, 10, index).collect()
+    folders = sorted((tmp_path / "index" / "buckets").glob("bucket=*"))
+    key = spark.sql("SELECT xxhash64('text 7') AS key")
+    needed = exact_dedup.in_buckets(key, index).first().bucket
+    for folder in folders:
+        if folder.name != f"bucket={needed}":
+            folder.rename(tmp_path / folder.name)
+    found = exact_dedup.known_texts(documents(spark, [(900, "TEXT 7", "s")]), index).collect()
+    assert len(folders) > 50 and [(r.doc_id, r.known_id) for r in found] == [(900, 7)]
 
 
 def brute_fingerprint(text):

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlake.session import work_dir
@@ -19,19 +19,23 @@ def lower_ascii(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new folder in the shared checkpoint folder, which goes when the application ends."""
+    path = work_dir(spark, name)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder in the shared checkpoint folder and reads it back.
 
     Cuts the lineage so that lost executors cost no recomputation, and gives
     the planner the table's true size.  The folder goes when the application ends.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def text_key(text: str = "text") -> Column:
