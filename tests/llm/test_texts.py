@@ -349,3 +349,32 @@ def test_verbatim_items_of_any_length(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()}
     assert {(i, n) for i, (_, n) in enumerate(texts)} <= found and all(doc_id >= 0 for doc_id, _ in found)
+
+
+def test_names_that_begin_a_sentence_are_slots(spark):
+    item = "Tom has 3 apples. Tom eats 1 of them. How many apples are left?"
+    texts = {
+        1: "Quiz: Ann has 8 apples. Ann eats 2 of them. How many apples are left? Six",
+        2: "Quiz: Ann has 8 apples. Eve eats 2 of them. How many apples are left? Six",
+        3: "and so " + item.lower(),
+        4: "Ann has many apples, and nobody knows how many of them are left",
+    }
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = decontaminate.contaminated(documents(spark, [(i, t, "s") for i, t in texts.items()]), benchmark).collect()
+    assert {(r.doc_id, r.reworded) for r in rows} == {(1, True), (3, False)}
+
+
+def test_long_items_in_other_case_are_found(spark):
+    """Many short sentences, so that a lower-case copy shares no template window with the item."""
+    item = "Rivers flow down. Lakes stay put. Clouds drift off. Winds blow hard. Stones lie still. Birds fly south."
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents(spark, [(1, "as we say, " + item.lower(), "s"), (2, "x " + item.upper()[:90], "s"), (3, item[:40], "s")])
+    assert {r.doc_id for r in decontaminate.contaminated(docs, benchmark).collect()} == {1, 2}
+
+
+def test_lists_of_names_and_numbers_are_no_leaks(spark):
+    item = "Results: Anna Berta Carla Dora Emil Fritz Gustav Hans Ida Jonas 1 2 3 4 5 6 7 8 9 10"
+    other = "Results: Kurt Lena Mona Nils Otto Paul Rosa Sven Tina Udo 11 12 13 14 15 16 17 18 19 20"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents(spark, [(1, f"see {item}.", "s"), (2, other, "s")])
+    assert {r.doc_id for r in decontaminate.contaminated(docs, benchmark).collect()} == {1}

@@ -19,9 +19,12 @@ with their values match whatever follows them.
 The benchmark's windows are broadcast if there are ``broadcast_windows`` of them
 or fewer; a larger benchmark is joined by shuffling on the hashes.
 
-Items of up to ``window + step`` words are also matched whole by their literal words, in any case and
-punctuation: whether a capitalised first word counts as a name depends on what stands before it.  Items of
-fewer than ``shortest`` words say too little as templates and are matched only so.
+Before that, every item is matched by its literal words in the same way, in any case and punctuation: there
+``window + step - 1`` words in a row must be equal, or the whole item.  Items of fewer than ``shortest`` words say
+too little as templates and are only matched literally.
+
+A capitalised word is a name wherever it stands, unless it is one of the words that commonly begin English questions and
+sentences.  Other first words become placeholders too, in the item and the document alike.
 
 Defined results: NULL and empty texts match nothing; items that repeat or share text are all reported.  Extra columns are ignored.
 """
@@ -39,6 +42,14 @@ UNITS = (
 )
 #: Marks that begin a placeholder: number, unit, name.  They occur in no word.
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
+#: Words that are no names although they often begin a sentence.
+COMMON = (
+    "About|After|All|Although|Among|An|And|Another|Any|Are|As|Assume|At|Because|Before|Both|But|By|Calculate|Can|Choose"
+    "|Compute|Consider|Could|Determine|Did|Do|Does|During|Each|Either|Estimate|Every|Evaluate|Explain|Find|First|For|From|Give"
+    "|Given|Had|Has|Have|He|Her|Here|His|How|However|If|In|Is|It|Its|Let|Many|May|Most|My|Name|Next|No|Not|Now|Of|On|Once|One"
+    "|Only|Or|Our|Over|Prove|Select|She|Should|Show|Since|Simplify|So|Solve|Some|Suppose|That|The|Their|Then|There|These|They"
+    "|This|Those|To|Two|Under|Until|Use|Using|Was|We|Were|What|When|Where|Which|While|Who|Whose|Why|Will|With|Would|Write|You|Your"
+)
 #: What stands between words.
 BREAKS = r"[\x00\x04-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F]+"
 
@@ -46,8 +57,8 @@ BREAKS = r"[\x00\x04-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F]+"
 def template_words(text: Column, values: bool) -> Column:
     """The words of a text; a placeholder is its mark, followed by its value if ``values``."""
     value = "$0" if values else ""
-    # A capitalised word right after a lower-case word or a comma is a name.
-    out = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},] .)\p{Ll}+", f"{NAME}{value}")
+    name = f"(?<!\\p{{L}})(?!(?:{COMMON})(?!\\p{{L}}))\\p{{Lu}}\\p{{Ll}}+"
+    out = F.regexp_replace(text, name, f"{NAME}{value}")
     if values:  # 1,000 and 2.5 are one value
         out = F.regexp_replace(out, r"(?<=[0-9])[.,](?=[0-9])", "")
     out = F.regexp_replace(F.lower(out), r"[0-9]+(?:[.,][0-9]+)*", f" {NUMBER}{value} ")
@@ -57,6 +68,11 @@ def template_words(text: Column, values: bool) -> Column:
     return F.filter(words, lambda w: w != "") if values else F.array_remove(words, "")
 
 
+def literal_words(text: Column, values: bool) -> Column:
+    """The words of a text in lower case; they are their own values."""
+    return F.array_remove(F.split(F.lower(text), BREAKS), "")
+
+
 def windows(length: int, step: int) -> str:
     """SQL for (at, hash) of the windows of the column ``words``."""
     return (
@@ -71,17 +87,20 @@ def benchmark_windows(items: DataFrame, window: int, run: int) -> DataFrame:
     whole = F.size("words") < run
     length = F.when(whole, F.size("words")).otherwise(window).alias("length")
     cut = F.explode(F.when(whole, short).otherwise(F.expr(windows(window, 1)))).alias("w")
-    return items.select("item_id", length, whole.alias("whole"), cut).select(
+    cuts = items.select("item_id", "words", length, whole.alias("whole"), cut)
+    # Placeholders alone would match any list of names or numbers.
+    return cuts.where("exists(slice(words, w.at, length), word -> ascii(word) > 3)").select(
         "item_id", "length", "whole", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")
     )
 
 
-def aligned_runs(candidates: DataFrame, run: int, window: int) -> DataFrame:
+def aligned_runs(candidates: DataFrame, run: int, window: int, literal: bool) -> DataFrame:
     """Keeps candidates whose words agree along the item and whose slots are consistent.
 
     ``candidates`` holds the words of a document and of an item with their values, and
     the offset between them.  Adds ``matched`` (words that agree) and ``reworded``.
-    Slots are judged within each unbroken passage of ``window`` words or more.
+    Slots are judged within each unbroken passage of ``window`` words or more, of which placeholders may
+    make up half.  ``literal`` words have no slots and must be equal.
     """
     aligned = F.expr("transform(item_words, (w, i) -> named_struct('a', w, 'b', get(doc_words, i + offset)))")
     # A letter for each word of the item: equal, a slot with another value, or different.
@@ -93,7 +112,8 @@ def aligned_runs(candidates: DataFrame, run: int, window: int) -> DataFrame:
         "filter(transform(filter(sequence(1, length(letters)), "
         "i -> substr(letters, i, 1) != '-' AND (i = 1 OR substr(letters, i - 1, 1) = '-')), "
         "i -> named_struct('at', i, 'length', length(regexp_extract(substr(letters, i), '^[es]+', 0)))), "
-        f"r -> r.length >= least({window}, length(letters)))"
+        f"r -> r.length >= least({window}, length(letters)) "
+        "AND 2 * size(filter(slice(aligned, r.at, r.length), p -> ascii(p.a) > 3)) >= r.length)"
     )
     slots = F.expr(
         "transform(passages, r -> array_distinct(filter(slice(aligned, r.at, r.length), p -> ascii(p.a) BETWEEN 1 AND 3)))"
@@ -106,7 +126,7 @@ def aligned_runs(candidates: DataFrame, run: int, window: int) -> DataFrame:
     equal = F.expr(f"contains(letters, repeat('e', least({run}, length(letters))))")
     judged = candidates.withColumn("aligned", aligned).withColumn("letters", letters).where(matched >= needed)
     judged = judged.withColumn("passages", passages).withColumn("slots", slots).withColumn("consistent", consistent)
-    return judged.where(equal | (F.size("consistent") > 0)).select(
+    return judged.where(equal if literal else equal | (F.size("consistent") > 0)).select(
         "doc_id",
         "text_key",
         "item_id",
@@ -116,49 +136,20 @@ def aligned_runs(candidates: DataFrame, run: int, window: int) -> DataFrame:
     )
 
 
-def literal_leaks(named: DataFrame, items: DataFrame, broadcast_windows: int) -> DataFrame:
-    """Where the texts hold short ``items`` (item_id, text) word for word; the first place of each."""
-    words = F.array_remove(F.split(F.lower("text"), BREAKS), "")
-    keys = items.select("item_id", words.alias("words"))
-    keys = keys.select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("hash")).distinct()
-    keys = stored(keys, "short-items")
-    lengths = [r.length for r in keys.select("length").distinct().collect()]
-    if keys.count() <= broadcast_windows:
-        keys = F.broadcast(keys)
-    families = [F.expr(windows(n, 1)) for n in sorted(lengths)]
-    texts = named.select("doc_id", "text_key", words.alias("words"))
-    probes = texts.select("doc_id", "text_key", F.explode(F.concat(*families)).alias("w"))
-    probes = probes.select("doc_id", "text_key", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
-    return probes.join(keys, "hash").groupBy("doc_id", "text_key", "item_id").agg(
-        F.max("length").cast("long").alias("matched"), (F.min("at") - 1).cast("long").alias("first_word")
-    )
-
-
-def contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 8,
-    step: int = 6,
-    shortest: int = 8,
-    broadcast_windows: int = 2_000_000,
+def leaks(
+    named: DataFrame, items: DataFrame, literal: bool, window: int, step: int, shortest: int, broadcast_windows: int
 ) -> DataFrame:
-    """Leaks of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
-
-    One row per document and item: doc_id, item_id, matched (words of the longest match),
-    first_word (its place in the document), reworded (whether slot values differ), text_key.
-    """
+    """Where texts (doc_id, text_key, text) and ``items`` (item_id, text) agree, by literal words or by templates."""
     run = window + step - 1
-    texts = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
-    items = texts.withColumn("words", template_words(F.col("text"), False))
-    short, items = items.where(F.size("words").between(1, run + 1)), items.where(F.size("words") >= shortest)
-    keys = stored(benchmark_windows(items, window, run), "benchmark-windows")
+    words_of = literal_words if literal else template_words
+    worded = items.select("item_id", words_of(F.col("text"), False).alias("words")).where(F.size("words") >= shortest)
+    keys = stored(benchmark_windows(worded, window, run), "benchmark-windows")
     # One step for each length of window; whole items must be met wherever they begin.
     steps = {r.length: 1 if r.whole else step for r in keys.groupBy("length").agg(F.max("whole").alias("whole")).collect()}
     if keys.count() <= broadcast_windows:
         keys = F.broadcast(keys)
 
-    named = docs.select("doc_id", text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    words = named.select("doc_id", "text_key", template_words(F.col("text"), False).alias("words"))
+    words = named.select("doc_id", "text_key", words_of(F.col("text"), False).alias("words"))
     families = [F.expr(windows(n, k)) for n, k in sorted(steps.items() or [(window, step)])]
     probes = words.select("doc_id", "text_key", F.explode(F.concat(*families)).alias("w"))
     probes = probes.select("doc_id", "text_key", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
@@ -170,15 +161,35 @@ def contaminated(
     same = named["doc_id"].eqNullSafe(suspects["__id"]) & (named["text_key"] == suspects["__key"])
     suspect_texts = named.join(suspects, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
     suspect_words = suspect_texts.select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), template_words(F.col("text"), True).alias("doc_words")
+        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), words_of(F.col("text"), True).alias("doc_words")
     )
-    item_words = texts.select("item_id", template_words(F.col("text"), True).alias("item_words")).distinct()
+    item_words = items.select("item_id", words_of(F.col("text"), True).alias("item_words")).distinct()
     candidates = hits.join(item_words, "item_id").join(
         suspect_words, hits["doc_id"].eqNullSafe(F.col("__id")) & (hits["text_key"] == F.col("__key"))
     )
+    return aligned_runs(candidates, run, window, literal)
+
+
+def contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    step: int = 6,
+    shortest: int = 8,
+    broadcast_windows: int = 2_000_000,
+) -> DataFrame:
+    """Leaks of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
+
+    One row per document and item: doc_id, item_id, matched (words of the longest match),
+    first_word (its place in the document), reworded (whether slot values differ), text_key.
+    """
+    items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
+    named = docs.select("doc_id", text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    found = leaks(named, items, True, window, step, 1, broadcast_windows).unionByName(
+        leaks(named, items, False, window, step, shortest, broadcast_windows)
+    )
     best = F.max(F.struct("matched", -F.col("first_word"), ~F.col("reworded")))
-    found = aligned_runs(candidates, run, window).groupBy("doc_id", "text_key", "item_id").agg(best.alias("best"))
-    found = found.select(
+    return found.groupBy("doc_id", "text_key", "item_id").agg(best.alias("best")).select(
         "doc_id",
         "item_id",
         F.col("best.matched").cast("long").alias("matched"),
@@ -186,13 +197,6 @@ def contaminated(
         (~F.col("best.col3")).alias("reworded"),
         "text_key",
     )
-    if short.isEmpty():
-        return found
-    literal = literal_leaks(named, short, broadcast_windows).withColumn("reworded", F.lit(False))
-    # An item found in both ways is still one row.
-    longest = F.max(F.struct("matched", "first_word", "reworded")).alias("best")
-    both = found.unionByName(literal).groupBy("doc_id", "item_id", "text_key").agg(longest)
-    return both.select("doc_id", "item_id", "best.matched", "best.first_word", "best.reworded", "text_key")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
