@@ -57,7 +57,8 @@ BREAKS = r"[\x00\x04-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F]+"
 def template_words(text: Column, values: bool) -> Column:
     """The words of a text; a placeholder is its mark, followed by its value if ``values``."""
     value = "$0" if values else ""
-    name = f"(?<!\\p{{L}})(?!(?:{COMMON})(?!\\p{{L}}))\\p{{Lu}}\\p{{Ll}}+"
+    # The look ahead for a capital comes first, so that other words cost nothing more.
+    name = f"(?=\\p{{Lu}})(?<!\\p{{L}})(?!(?:{COMMON})(?!\\p{{L}}))\\p{{Lu}}\\p{{Ll}}+"
     out = F.regexp_replace(text, name, f"{NAME}{value}")
     if values:  # 1,000 and 2.5 are one value
         out = F.regexp_replace(out, r"(?<=[0-9])[.,](?=[0-9])", "")
