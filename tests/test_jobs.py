@@ -245,6 +245,22 @@ def test_daily_upsert_equals_full_recompute(spark, scratch):
     assert untouched_before <= set(os.listdir(path))
 
 
+def test_daily_table_keeps_times_with_a_space_in_their_day(spark, scratch):
+    # Made-up readings of two days whose times have no 'T'; each text is a date of its own.
+    times = [f"2026-03-0{day} 10:{minute:02d}:00" for day in (2, 3) for minute in range(20)]
+    readings = edge_df(spark).limit(1).drop("event_time").crossJoin(spark.createDataFrame([(t,) for t in times], "event_time string"))
+    path = os.path.join(scratch, "daily")
+    daily.build_daily_kpis(readings, path)
+    third = os.path.join(path, "day_part=d2026-03-03")
+    before = set(os.listdir(third))
+    new = readings.where("event_time = '2026-03-02 10:00:00'")
+    daily.upsert_daily_kpis(readings.unionByName(new), new, path)
+    assert sorted(f for f in os.listdir(path) if "=" in f) == ["day_part=d2026-03-02", "day_part=d2026-03-03"]
+    assert set(os.listdir(third)) == before
+    full = daily.daily_zone_kpis(readings.unionByName(new))
+    assert same_rows(rows_of(daily.read_daily_kpis(spark, path).collect()), rows_of(full.collect()))
+
+
 def test_read_legacy_files_from_storage(spark, scratch):
     # Made-up legacy files: a batch filed under its first reading's folder, a JSON Lines file and junk.
     files = {

@@ -4,6 +4,10 @@ The stored table is Parquet partitioned by day.  When new readings arrive,
 only the days they touch are recomputed from all readings so far, and those
 day partitions are replaced with Spark's dynamic partition overwrite; other
 days are not rewritten.
+
+A day's partition is named by the first ten characters of the date text.  A time
+written with a space has its clock time in the date text, which would otherwise
+make a partition for each such reading.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +21,7 @@ DAILY_COLUMNS = ["event_date", "zone", "n_readings", "avg_traffic", "max_traffic
 
 def _day_part(col):
     """Partition value of a date text: never NULL or empty, so '' and NULL stay distinct days."""
-    return F.when(col.isNull(), F.lit("null")).otherwise(F.concat(F.lit("d"), col))
+    return F.when(col.isNull(), F.lit("null")).otherwise(F.concat(F.lit("d"), F.left(col, F.lit(10))))
 
 
 def daily_zone_kpis(readings: DataFrame) -> DataFrame:
