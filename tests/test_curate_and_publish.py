@@ -134,3 +134,28 @@ def test_runs_across_midnight(spark):
     assert [(str(r.run_start), str(r.run_end), r.n_readings) for r in stuck] == [
         ("2026-03-01 12:00:00", "2026-03-05 12:00:00", 5)
     ]
+
+
+def test_runs_are_found_with_one_sort_of_the_readings(spark):
+    """Only the runs at the edges of a day are sorted again; no reading is joined with others."""
+    rows = sensor_rows(spark, [f"2026-03-01T12:{m:02d}:00" for m in range(30)])
+    for runs in (sequences.stuck_sensors(rows), sequences.congestion_episodes(rows)):
+        plan = runs._jdf.queryExecution().sparkPlan().toString()
+        assert "Join" not in plan
+        assert len(runs.collect()) == 1
+
+
+def test_runs_part_and_join_at_midnight(spark):
+    """A whole day within a run, a second run inside a day, and an instant without congestion between two days."""
+    times = [f"2026-03-0{d}T{h:02d}:00:00" for d in (1, 2, 3) for h in (0, 8, 16)]
+    stuck = sequences.stuck_sensors(
+        sensor_rows(spark, times[:7]).unionByName(sensor_rows(spark, times[7:], occupancy=10)), min_run=2
+    )
+    assert sorted((str(r.run_start), r.n_readings, r.occupancy_rate) for r in stuck.collect()) == [
+        ("2026-03-01 00:00:00", 7, 90),
+        ("2026-03-03 08:00:00", 2, 10),
+    ]
+    hot = sensor_rows(spark, ["2026-03-01T23:55:00", "2026-03-02T00:01:00"])
+    calm = sensor_rows(spark, ["2026-03-01T23:59:00"], occupancy=10)
+    assert sequences.congestion_episodes(hot).count() == 1
+    assert sequences.congestion_episodes(hot.unionByName(calm)).count() == 2

@@ -6,15 +6,12 @@ one task, and one sensor may send a third of all readings.  Instead the
 ordered sequence is cut into (sensor, day) segments:
 
 1. readings are reduced to distinct instants, combined before the shuffle, and
-   each (sensor, day) segment is ordered by a window;
-2. a small per-segment summary (its last row and its last run start) is
-   carried forward along each sensor's segments with a window over the
-   summaries, which hold one row per sensor and day;
-3. the carried values are joined back, so the first row of a segment sees its
-   true predecessor and rows of a run that began in an earlier segment find
-   their run's start;
-4. runs are aggregated by (sensor, run start), which spreads a hot sensor's
-   runs over many tasks.
+   windows that share one sort find the runs of each (sensor, day) segment;
+2. only runs are kept: those that count by themselves, and each segment's first
+   and last one, which may be parts of a longer run;
+3. a window over the latter, at most two rows per sensor and day, joins the parts.
+
+Readings are sorted once and never joined with themselves, so a task holds them once.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -24,45 +21,47 @@ from trafficlake.functions.time import epoch_micros, wall_clock
 from trafficlake.schema import CONGESTION_THRESHOLD
 
 
-def _segment_starts(local: DataFrame, seg_first_is_start, order_key: str) -> DataFrame:
-    """Joins each row with what it needs from earlier segments of its sensor.
+def _runs_in_segments(rows: DataFrame, order: list, goes_on) -> DataFrame:
+    """Finds the runs within each (sensor, day) segment of ``rows``.
 
-    ``local`` has, per row: sensor_id, seg, ``order_key``, ``pos`` (1-based
-    position in its segment), ``local_start`` (the row starts a run, judged
-    against its predecessor in the segment; meaningless for pos 1) and the
-    columns ``seg_first_is_start`` needs.  Per segment, the first row, the last
-    row and the last run start after the first row are summarized; a window
-    over the summaries (one row per sensor and segment) decides whether each
-    segment's first row starts a run and carries the latest run start forward.
-    The result adds ``is_start`` and ``carried_start`` to every row.
+    ``goes_on`` says whether a row continues the run of the row before it, whose
+    columns it gets from the function it is given.  Each row gets its position in
+    the segment (``pos``), its run's first position and time (``first_pos``,
+    ``run_start``), whether it ends its run (``ends``), and ``at_edge``: it is the
+    segment's last row or in the segment's first run.
     """
-    first = F.col("pos") == 1
-    summary = local.groupBy("sensor_id", "seg").agg(
-        F.max_by(F.struct(*[F.col(c) for c in local.columns if c not in ("sensor_id", "seg")]), F.col("pos")).alias(
-            "last"
-        ),
-        F.min_by(F.struct(*[F.col(c) for c in local.columns if c not in ("sensor_id", "seg")]), F.col("pos")).alias(
-            "first"
-        ),
-        F.max(F.when(~first & F.col("local_start"), F.col(order_key))).alias("inner_start"),
-    )
-    by_seg = Window.partitionBy("sensor_id").orderBy("seg")
-    summary = summary.withColumn("prev", F.lag("last").over(by_seg))
-    summary = summary.withColumn("first_is_start", F.coalesce(seg_first_is_start, F.lit(False)))
-    own_start = F.coalesce(F.col("inner_start"), F.when(F.col("first_is_start"), F.col("first." + order_key)))
-    summary = summary.withColumn("own_start", own_start).withColumn(
-        "carried_start",
-        F.last("own_start", ignorenulls=True).over(by_seg.rowsBetween(Window.unboundedPreceding, -1)),
+    in_seg = Window.partitionBy("sensor_id", "seg").orderBy(*order)
+    so_far = in_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.select(
+        "*",
+        F.row_number().over(in_seg).alias("pos"),
+        F.lead("ts").over(in_seg).isNull().alias("is_last"),
+        (~F.coalesce(goes_on(lambda c: F.lag(c).over(in_seg)), F.lit(False))).alias("starts"),
     )
-    joined = local.join(summary.select("sensor_id", "seg", "first_is_start", "carried_start"), ["sensor_id", "seg"])
-    return joined.withColumn("is_start", F.when(first, F.col("first_is_start")).otherwise(F.col("local_start")))
+    return placed.select(
+        "*",
+        F.coalesce(F.lead("starts").over(in_seg), F.lit(True)).alias("ends"),
+        F.last(F.when(F.col("starts"), F.col("pos")), ignorenulls=True).over(so_far).alias("first_pos"),
+        F.last(F.when(F.col("starts"), F.col("ts")), ignorenulls=True).over(so_far).alias("run_start"),
+    ).withColumn("at_edge", (F.col("first_pos") == 1) | F.col("is_last"))
 
 
-def _run_keys(rows: DataFrame, order_key: str) -> DataFrame:
-    """Adds ``run_key``: the order key of the run start at or before each row."""
-    upto = Window.partitionBy("sensor_id", "seg").orderBy(order_key).rowsBetween(Window.unboundedPreceding, 0)
-    seg_start = F.last(F.when(F.col("is_start"), F.col(order_key)), ignorenulls=True).over(upto)
-    return rows.withColumn("run_key", F.coalesce(seg_start, F.col("carried_start")))
+def _joined_segments(runs: DataFrame, goes_on):
+    """Groups the runs of all segments so that the parts of a run across days are one group.
+
+    A segment's first run may continue the last run of the sensor's segment before.
+    Runs inside a segment are complete; they are kept apart by their day.
+    """
+    inside = F.when(~F.col("at_edge"), F.col("seg"))
+    in_order = Window.partitionBy("sensor_id", "inside").orderBy("seg", "first_pos")
+    joins = (F.col("first_pos") == 1) & F.coalesce(goes_on(lambda c: F.lag(c).over(in_order)), F.lit(False))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        runs.withColumn("inside", inside)
+        .withColumn("joins", joins)
+        .withColumn("run_no", F.count_if(~F.col("joins")).over(so_far))
+        .groupBy("sensor_id", "inside", "run_no")
+    )
 
 
 def congestion_episodes(
@@ -74,8 +73,6 @@ def congestion_episodes(
     An instant is a sensor's readings at one exact time; it is congested when
     any of them is.  Rows without sensor, time or occupancy are left out.
     """
-    # Without the explicit filter on seg, the join below would add one to a single side,
-    # and the two sides could no longer share one scan and shuffle.
     instants = (
         df.where(F.col("sensor_id").isNotNull() & F.col("occupancy_rate").isNotNull())
         .select("sensor_id", "occupancy_rate", wall_clock("event_time").alias("ts"))
@@ -88,30 +85,35 @@ def congestion_episodes(
         )
     )
     gap = F.lit(int(gap_minutes) * 60_000_000)
-    in_seg = Window.partitionBy("sensor_id", "seg").orderBy("ts")
-    prev_ts, prev_hot = F.lag("ts").over(in_seg), F.lag("hot").over(in_seg)
-    local = instants.select(
-        "sensor_id",
-        "seg",
-        "ts",
-        "hot",
-        "max_occ",
-        F.row_number().over(in_seg).alias("pos"),
-        (F.col("hot") & ~F.coalesce(prev_hot & (epoch_micros("ts") - epoch_micros(prev_ts) <= gap), F.lit(False))).alias(
-            "local_start"
-        ),
+
+    def near(start, end):
+        return epoch_micros(start) - epoch_micros(end) <= gap
+
+    placed = _runs_in_segments(
+        instants, ["ts"], lambda before: F.col("hot") & before("hot") & near(F.col("ts"), before("ts"))
     )
-    # A segment's first instant starts an episode unless the sensor's previous
-    # instant (the previous segment's last) was congested and close enough.
-    first_is_start = F.col("first.hot") & ~F.coalesce(
-        F.col("prev.hot") & (epoch_micros("first.ts") - epoch_micros("prev.ts") <= gap), F.lit(False)
+    # Instants without congestion are runs of their own; at a segment's edge they part its neighbours' runs.
+    runs = (
+        placed.where(F.col("hot") | F.col("at_edge"))
+        .groupBy("sensor_id", "seg", "first_pos", "run_start", "hot")
+        .agg(
+            F.max("ts").alias("run_end"),
+            F.count(F.lit(1)).alias("n"),
+            F.max("max_occ").alias("max_occ"),
+            F.max("at_edge").alias("at_edge"),
+        )
     )
-    rows = _run_keys(_segment_starts(local, first_is_start, "ts").where("hot"), "ts")
-    return rows.groupBy("sensor_id", F.col("run_key").alias("episode_start")).agg(
-        F.max("ts").alias("episode_end"),
-        F.count(F.lit(1)).alias("n_instants"),
+    joined = _joined_segments(
+        runs, lambda before: F.col("hot") & before("hot") & near(F.col("run_start"), before("run_end"))
+    )
+    episodes = joined.agg(
+        F.min("run_start").alias("episode_start"),
+        F.max("run_end").alias("episode_end"),
+        F.sum("n").alias("n_instants"),
         F.max("max_occ").alias("max_occupancy"),
+        F.max("hot").alias("hot"),
     )
+    return episodes.where("hot").select("sensor_id", "episode_start", "episode_end", "n_instants", "max_occupancy")
 
 
 def stuck_sensors(df: DataFrame, min_run: int = 10) -> DataFrame:
@@ -120,7 +122,7 @@ def stuck_sensors(df: DataFrame, min_run: int = 10) -> DataFrame:
     Readings are reduced to distinct (time, vehicle_count, average_speed,
     occupancy_rate) tuples without NULLs and ordered by time, then measures.
     """
-    order = ["ts", "vehicle_count", "average_speed", "occupancy_rate"]
+    measures = ["vehicle_count", "average_speed", "occupancy_rate"]
     tuples = (
         df.where(
             F.col("sensor_id").isNotNull()
@@ -128,46 +130,32 @@ def stuck_sensors(df: DataFrame, min_run: int = 10) -> DataFrame:
             & F.col("average_speed").isNotNull()
             & F.col("occupancy_rate").isNotNull()
         )
-        .select("sensor_id", "vehicle_count", "average_speed", "occupancy_rate", wall_clock("event_time").alias("ts"))
+        .select("sensor_id", wall_clock("event_time").alias("ts"), *measures)
         .withColumn("seg", F.to_date("ts"))
         .where(F.col("seg").isNotNull())
-        .select("sensor_id", "seg", *order)
         .distinct()
-        .select(
-            "sensor_id",
-            "seg",
-            F.struct(*order).alias("key"),
-            F.struct("vehicle_count", "average_speed", "occupancy_rate").alias("measures"),
-        )
     )
-    in_seg = Window.partitionBy("sensor_id", "seg").orderBy("key")
-    local = tuples.select(
-        "sensor_id",
-        "seg",
-        "key",
-        "measures",
-        F.row_number().over(in_seg).alias("pos"),
-        (~F.coalesce(F.lag("measures").over(in_seg) == F.col("measures"), F.lit(False))).alias("local_start"),
-    )
-    first_is_start = ~F.coalesce(F.col("prev.measures") == F.col("first.measures"), F.lit(False))
-    rows = _run_keys(_segment_starts(local, first_is_start, "key"), "key")
+
+    def same_measures(before):
+        return F.struct(*measures) == F.struct(*[before(m).alias(m) for m in measures])
+
+    # A run's last reading stands for the run.
     runs = (
-        rows.groupBy("sensor_id", "run_key")
+        _runs_in_segments(tuples, ["ts", *measures], same_measures)
+        .where("ends")
+        .withColumn("n", F.col("pos") - F.col("first_pos") + 1)
+        .where(F.col("at_edge") | (F.col("n") >= min_run))
+    )
+    return (
+        _joined_segments(runs, same_measures)
         .agg(
-            F.count(F.lit(1)).alias("n_readings"),
-            F.max(F.col("key.ts")).alias("run_end"),
-            F.first("measures").alias("m"),
+            F.min("run_start").alias("run_start"),
+            F.max("ts").alias("run_end"),
+            F.sum("n").alias("n_readings"),
+            *[F.first(m).alias(m) for m in measures],
         )
         .where(F.col("n_readings") >= min_run)
-    )
-    return runs.select(
-        "sensor_id",
-        F.col("run_key.ts").alias("run_start"),
-        "run_end",
-        "n_readings",
-        F.col("m.vehicle_count").alias("vehicle_count"),
-        F.col("m.average_speed").alias("average_speed"),
-        F.col("m.occupancy_rate").alias("occupancy_rate"),
+        .select("sensor_id", "run_start", "run_end", "n_readings", *measures)
     )
 
 
