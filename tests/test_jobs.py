@@ -232,6 +232,20 @@ def test_migrate_legacy_lake(spark, scratch):
     assert spark.read.parquet(bad).count() == legacy.bad_legacy_lines(files).count()
 
 
+def test_migrated_readings_of_a_day_share_a_folder(spark, scratch):
+    # Made-up readings of two days whose times are written in ways that differ from reading to reading.
+    times = [f"2026-03-0{day} 10:{minute:02d}:00" for day in (2, 3) for minute in range(20)]
+    times += ["2026-03-02T08:00:00", "2026-03-02"] + [str(1772409825 + n) for n in range(20)]
+    content = json.dumps([{"event_time": t, "zone": "Centre Ville"} for t in times])
+    files = spark.createDataFrame([("2026-03-02/Centre_Ville/batch_1.json", content)], "file_path string, content string")
+    zone = os.path.join(scratch, "zone")
+    legacy.migrate_legacy_lake(files, zone, os.path.join(scratch, "bad"))
+    dates = {name for name in os.listdir(zone) if name.startswith("event_date=")}
+    assert dates == {f"event_date={d}" for d in ("2026-03-02", "2026-03-03", "__HIVE_DEFAULT_PARTITION__")}
+    back = legacy.read_migrated_lake(spark, zone).select("event_time", "event_date", "zone_key").collect()
+    assert sorted(map(tuple, back)) == sorted((t, t.split("T")[0], "Centre_Ville") for t in times)
+
+
 def test_daily_upsert_equals_full_recompute(spark, scratch):
     readings = read_readings(spark, data_dir("sf0.01"))
     old = readings.where(F.col("vehicle_count") % 10 != 3)
