@@ -67,6 +67,16 @@ def test_slowdown_alerts(spark):
     assert got == [(0, 0, "r1", at, 24.0, 50.0), (0, 1, "r1", at, 24.0, 50.0)]
 
 
+def test_slowdown_alerts_parse_each_message_once(spark):
+    topic = spark.createDataFrame(
+        [(0, 0, bytearray(b"{}"))], "topic_partition int, msg_offset long, value binary"
+    )
+    usual = spark.createDataFrame([("r1", 10, 50.0)], "road_id string, hour int, usual_speed double")
+    plan = slowdown.slowdown_alerts(topic, usual)._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line.lstrip(" :+-") for line in plan.splitlines() if "parseJson" in line]
+    assert len(parsing) == 1 and parsing[0].startswith("Project")
+
+
 def test_replayed_days_are_the_original_messages(spark):
     root = data_dir("sf0.001")
     got = sorted(bytes(r.value) for r in streams.replay_archived_days(spark, root).collect())

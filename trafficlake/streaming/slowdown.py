@@ -27,13 +27,16 @@ def slowdown_alerts(messages: DataFrame, usual: DataFrame, share: float = 0.5) -
     def text(name):
         return F.when(J.kind(F.try_variant_get("obj", f"$.{name}", "variant")) == "STRING", J.text_field("obj", name)[0])
 
-    live = obj.select(
+    reading = F.struct(
         "topic_partition",
         "msg_offset",
         text("road_id").alias("road_id"),
         text("event_time").alias("event_time"),
         J.double_field("obj", "average_speed")[0].alias("average_speed"),
-    ).withColumn("hour", F.hour(wall_clock("event_time")))
+        F.hour(wall_clock(text("event_time"))).alias("hour"),
+    )
+    # The join's filters on plain columns would be pushed below the parsing and parse every message many times.
+    live = obj.select(reading.alias("reading")).select(F.inline(F.array("reading")))
     slow = (F.col("average_speed") >= 0) & (F.col("average_speed") < F.lit(share) * F.col("usual_speed"))
     return (
         live.join(usual, ["road_id", "hour"])
