@@ -112,6 +112,18 @@ def test_native_zone_round_trip_and_file_bound(spark, scratch):
             assert sum(1 for _ in f) <= 2
 
 
+def test_native_zone_notices_damaged_files(spark, scratch):
+    """Files on a local disk have checksums, so changed bytes fail a read instead of giving other readings."""
+    raw_zone.append_readings(edge_df(spark), scratch)
+    path = next(p for p in glob.glob(os.path.join(scratch, "**", "*.json"), recursive=True) if "Centre-Ville" in p)
+    with open(path, "r+") as f:
+        damaged = f.read().replace("Centre", "Zentre")  # damage made up for this test
+        f.seek(0)
+        f.write(damaged)
+    with pytest.raises(Exception, match="(?i)checksum"):
+        raw_zone.read_native_zone(spark, scratch).collect()
+
+
 def test_native_zone_refuses_stream_owned_root(spark, scratch):
     os.makedirs(os.path.join(scratch, "_spark_metadata"))
     with pytest.raises(ValueError):
